@@ -186,3 +186,63 @@ def mart_host_home_lga(spark: SparkSession, root: str) -> DataFrame:
     """Monthly hosts and revenue per area of the host's own suburb."""
     w = _warehouse(spark, root)
     return marts.mart_host_home_lga(w.fact_wide, w.clean_suburbs, w.dim_lga)
+
+
+# analyses
+
+def revenue_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Percentage gap in revenue per active listing-month between the top
+    three and bottom three areas."""
+    w = _warehouse(spark, root)
+    return analyses.revenue_gap(w.fact_wide, w.census_demographics)
+
+
+def top_bottom_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """Demographics of the top three and bottom three revenue areas."""
+    w = _warehouse(spark, root)
+    return analyses.top_bottom_demographics(w.fact_wide, w.census_demographics, w.clean_census_demographics,
+                                            w.clean_census_economics)
+
+
+def age_revenue_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of revenue per active listing-month with estimated age."""
+    w = _warehouse(spark, root)
+    return analyses.age_revenue_correlation(w.fact_wide, w.census_demographics)
+
+
+def census_age_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of revenue per active listing-month with census median age."""
+    w = _warehouse(spark, root)
+    return analyses.census_age_correlation(w.fact_wide, w.census_economics)
+
+
+def best_listing_type(spark: SparkSession, root: str) -> DataFrame:
+    """Listing types with most stays in the five best-earning neighbourhoods."""
+    return analyses.best_listing_type(_warehouse(spark, root).fact_wide)
+
+
+def host_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Hosts labelled as concentrated in one area or spread over several."""
+    return analyses.host_concentration(_warehouse(spark, root).dim_listing)
+
+
+def multi_listing_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Concentration labels for hosts with several listings."""
+    return analyses.multi_listing_concentration(_warehouse(spark, root).dim_listing)
+
+
+def mortgage_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Mortgage coverage of single-area hosts in the area with most of them."""
+    w = _warehouse(spark, root)
+    return analyses.mortgage_coverage(w.fact_wide, w.dim_listing, w.dim_lga, w.census_economics)
+
+
+def single_listing_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Areas ranked by mortgage coverage of one-listing hosts."""
+    w = _warehouse(spark, root)
+    return analyses.single_listing_coverage(w.fact_wide, w.dim_listing, w.dim_lga, w.census_economics)
+
+
+def trailing_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Per-area revenue over the last twelve months present."""
+    return analyses.trailing_revenue(_warehouse(spark, root).fact_wide)
