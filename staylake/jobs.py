@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.plans import analyses, clean, history, marts, quality, star
+from staylake.plans import analyses, clean, history, insights, marts, quality, star
 from staylake.plans.warehouse import CURRENT_RUN, RUN_TIMES, Sources, Warehouse
 from staylake.sources.schemas import LISTING_SCRAPES
 from staylake.sources.tables import new_run_dir, read_table
@@ -246,3 +246,174 @@ def single_listing_coverage(spark: SparkSession, root: str) -> DataFrame:
 def trailing_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Per-area revenue over the last twelve months present."""
     return analyses.trailing_revenue(_warehouse(spark, root).fact_wide)
+
+
+# data quality
+
+def not_null_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Raw listing rows without a listing_id."""
+    return quality.not_null_failures(_listings(spark, root))
+
+
+def unique_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Listing keys held by more than one raw row."""
+    return quality.unique_failures(_listings(spark, root))
+
+
+def accepted_values_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Room types outside the accepted list."""
+    return quality.accepted_values_failures(_listings(spark, root))
+
+
+def unmapped_neighbourhoods(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbourhood spellings that miss the area lookup."""
+    src = Sources.read(spark, root)
+    return quality.unmapped_neighbourhoods(src.listings, src.area_codes)
+
+
+def restated_scrapes(spark: SparkSession, root: str) -> DataFrame:
+    """Listing scrapes restated with different values by a later file."""
+    return quality.restated_scrapes(_listings(spark, root))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Late-loaded listing rows per scrape month."""
+    return quality.late_arrivals(_listings(spark, root))
+
+
+def duplicate_scrape_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated raw listing rows per source file."""
+    return quality.duplicate_scrape_rows(_listings(spark, root))
+
+
+def listing_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of every raw listing column per month."""
+    return quality.listing_column_profile(_listings(spark, root))
+
+
+def price_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Listing scrapes with extreme prices for their area and room type."""
+    return quality.price_outlier_flags(clean.deduplicate_scrapes(_listings(spark, root), None))
+
+
+# market insights
+
+def _dedup(spark: SparkSession, root: str) -> DataFrame:
+    return clean.deduplicate_scrapes(_listings(spark, root), None)
+
+
+def occupancy_by_area_month(spark: SparkSession, root: str) -> DataFrame:
+    """Occupancy, booked nights and price per area and month."""
+    src = Sources.read(spark, root)
+    return insights.occupancy_by_area_month(clean.deduplicate_scrapes(src.listings, None), src.area_codes)
+
+
+def host_portfolio_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Each host's monthly portfolio."""
+    return insights.host_portfolio_monthly(_dedup(spark, root))
+
+
+def top_hosts_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The ten hosts with most estimated revenue."""
+    return insights.top_hosts_by_revenue(_dedup(spark, root))
+
+
+def price_change_events(spark: SparkSession, root: str) -> DataFrame:
+    """Nightly price changes between consecutive scrapes."""
+    return insights.price_change_events(_dedup(spark, root))
+
+
+def listing_churn_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """New, returning and departed listings per neighbourhood and month."""
+    return insights.listing_churn_monthly(_dedup(spark, root))
+
+
+def price_percentiles_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """Exact active price percentiles per area."""
+    src = Sources.read(spark, root)
+    return insights.price_percentiles_by_area(clean.deduplicate_scrapes(src.listings, None), src.area_codes)
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based median and 90th-percentile active price per area."""
+    src = Sources.read(spark, root)
+    return insights.approx_price_quantiles(clean.deduplicate_scrapes(src.listings, None), src.area_codes)
+
+
+def approx_distinct_hosts_by_area_month(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based distinct hosts per neighbourhood and month."""
+    return insights.approx_distinct_hosts_by_area_month(_listings(spark, root))
+
+
+def superhost_price_premium(spark: SparkSession, root: str) -> DataFrame:
+    """Superhost price premium per area and room type."""
+    src = Sources.read(spark, root)
+    return insights.superhost_price_premium(clean.deduplicate_scrapes(src.listings, None), src.area_codes)
+
+
+def latest_listing_state(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of every listing."""
+    return insights.latest_listing_state(_dedup(spark, root))
+
+
+def room_type_mix_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """Room type mix of each area's current listings."""
+    src = Sources.read(spark, root)
+    current = insights.latest_listing_state(clean.deduplicate_scrapes(src.listings, None))
+    return insights.room_type_mix_by_area(current, src.area_codes)
+
+
+def review_score_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Mean review scores per room type and month."""
+    return insights.review_score_summary(_dedup(spark, root))
+
+
+def listing_lifetime(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's life in the data."""
+    return insights.listing_lifetime(_dedup(spark, root))
+
+
+def area_market_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Short-stay market of each area against its population."""
+    src = Sources.read(spark, root)
+    return insights.area_market_scorecard(clean.deduplicate_scrapes(src.listings, None), src.area_codes,
+                                          src.census_g01)
+
+
+def rent_yield_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Short-stay revenue against monthly median rent per area."""
+    src = Sources.read(spark, root)
+    return insights.rent_yield_comparison(clean.deduplicate_scrapes(src.listings, None), src.area_codes,
+                                          src.census_g02)
+
+
+def income_revenue_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of revenue per active listing-month with household income."""
+    src = Sources.read(spark, root)
+    return insights.income_revenue_correlation(clean.deduplicate_scrapes(src.listings, None), src.area_codes,
+                                               src.census_g02)
+
+
+def host_tenure_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Host cohorts by sign-up year."""
+    return insights.host_tenure_cohorts(_dedup(spark, root))
+
+
+def price_band_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Active listings per price band and month."""
+    return insights.price_band_distribution(_dedup(spark, root))
+
+
+def suburb_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Each host's stated suburb resolved to an area."""
+    src = Sources.read(spark, root)
+    return insights.suburb_resolution(clean.clean_hosts(src.listings), src.suburbs, src.area_codes)
+
+
+def validate_listing_scrapes(spark: SparkSession, root: str) -> DataFrame:
+    """Raw listing rows that break the declared schema or lack their key,
+    written to a quarantine table."""
+    bad = clean.validate_listing_scrapes(_listings(spark, root))
+    path = new_run_dir(spark, "listing_quarantine")
+    bad.write.parquet(path)
+    return spark.read.parquet(path)

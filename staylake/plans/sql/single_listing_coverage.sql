@@ -1,7 +1,7 @@
 -- after: warehouse
 -- Areas ranked by the share of one-listing hosts covering twelve months of median mortgage.
 , single AS (
-  SELECT host_id, arg_max(listing_neighbourhood, (scraped_date, valid_from)) AS nb FROM d_listing
+  SELECT host_id, arg_max_null(listing_neighbourhood, (scraped_date, valid_from)) AS nb FROM d_listing
   WHERE host_id IS NOT NULL GROUP BY host_id HAVING count(DISTINCT listing_id) = 1),
 rev AS (SELECT host_id, sum(estimated_revenue) AS tot FROM fact GROUP BY 1),
 rows_ AS (

@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylake.operators.scd2 import replay_runs
 from staylake.plans import clean, history, star
 from staylake.sources.schemas import AREA_CODES, CENSUS_G02, LISTING_SCRAPES, SUBURB_AREA_MAP
 from staylake.sources.tables import GenerationStore, read_table
@@ -118,13 +119,16 @@ class Warehouse:
 
     @cached_property
     def history_listings(self) -> DataFrame:
-        if len(self.run_times) == 1:
-            batch = history.listing_batch(self.deduplicated, deduplicated=True)
-            from staylake.operators.scd2 import replay_runs
-
-            return replay_runs([(self.current_run, batch)], clean.LISTING_KEY, history.LISTING_TRACKED,
-                               "surrogate_key", store=self._store("history_listings"))
-        return history.history_listings(self._runs(), store=self._store("history_listings"))
+        # The current run's batch is the de-duplicated table the fact also reads
+        # its reviews from, so both share one aggregation.
+        batches = []
+        for ts, rows in self._runs():
+            if ts == self.current_run:
+                batches.append((ts, history.listing_batch(self.deduplicated, deduplicated=True)))
+            else:
+                batches.append((ts, history.listing_batch(rows)))
+        return replay_runs(batches, clean.LISTING_KEY, history.LISTING_TRACKED, "surrogate_key",
+                           store=self._store("history_listings"))
 
     @cached_property
     def history_lga(self) -> DataFrame:
