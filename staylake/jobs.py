@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.plans import analyses, clean, history, insights, marts, quality, star
+from staylake.plans import analyses, checks, clean, history, insights, marts, quality, refresh, star
 from staylake.plans.warehouse import CURRENT_RUN, RUN_TIMES, Sources, Warehouse
 from staylake.sources.schemas import LISTING_SCRAPES
+from staylake.sources import extracts
 from staylake.sources.tables import new_run_dir, read_table
 
 
@@ -417,3 +418,51 @@ def validate_listing_scrapes(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_dir(spark, "listing_quarantine")
     bad.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# extract files
+
+def _records(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "listing_extract_records")
+
+
+def ingest_listing_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Parse arrived listing extract files into typed raw listing rows, append
+    them to a raw listing table and write rejected records, with their
+    reason, to a quarantine table."""
+    parsed = extracts.parse_records(_records(spark, root))
+    run = new_run_dir(spark, "ingest_listing_extracts")
+    staged = f"{run}/parsed"
+    parsed.write.parquet(staged)
+    parsed = spark.read.parquet(staged)
+    extracts.rejected_rows(parsed).write.parquet(f"{run}/quarantine")
+    extracts.accepted_rows(parsed).write.mode("append").parquet(f"{run}/listing_rows")
+    return spark.read.parquet(f"{run}/listing_rows")
+
+
+def extract_file_report(spark: SparkSession, root: str) -> DataFrame:
+    """Shape and load outcome of every arrived extract file."""
+    return extracts.file_report(_records(spark, root))
+
+
+def source_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every arrived source file with folder, month and size."""
+    return extracts.manifest(_records(spark, root))
+
+
+# refresh and checks
+
+def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Take the raw tables through cleaning, history and the star schema at
+    the current run time, writing every layer; returns each table's row count."""
+    target = refresh.RefreshTarget(spark, new_run_dir(spark, "warehouse"))
+    tables = refresh.refresh_warehouse(Sources.read(spark, root), target, CURRENT_RUN)
+    return refresh.table_counts(spark, tables)
+
+
+def check_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the warehouse, then run its 34 declared checks over the
+    written tables; one failure count per check."""
+    target = refresh.RefreshTarget(spark, new_run_dir(spark, "warehouse"))
+    tables = refresh.refresh_warehouse(Sources.read(spark, root), target, CURRENT_RUN)
+    return checks.run_checks(tables)

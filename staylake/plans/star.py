@@ -115,6 +115,17 @@ def fact_listing(wide: DataFrame) -> DataFrame:
     return wide.select(*FACT_COLUMNS)
 
 
+def enrich_fact(fact: DataFrame, listing_dim: DataFrame, host_dim: DataFrame, lga_dim: DataFrame) -> DataFrame:
+    """A stored fact with the listing, host and area attributes of its keys
+    joined back, as the marts read it."""
+    listings = listing_dim.select("listing_sk", "listing_id", "host_id", "listing_neighbourhood", "property_type",
+                                  "room_type", "accommodates")
+    hosts = host_dim.select("host_sk", "host_is_superhost", "host_neighbourhood")
+    areas = lga_dim.select("lga_sk", "lga_code", "lga_name")
+    joined = fact.join(listings, "listing_sk", "inner").join(hosts, "host_sk", "inner")
+    return join_lookup(joined, areas, "lga_sk")
+
+
 def census_keyed(clean_census: DataFrame, lga_dim: DataFrame) -> DataFrame:
     """Prepend the area surrogate key; one row per census row and area version."""
     keys = lga_dim.select("lga_sk", F.col("lga_code").alias("_code"))
