@@ -13,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.plans import analyses, checks, clean, history, insights, marts, quality, refresh, star
+from staylake.operators import graph
+from staylake.plans import analyses, checks, clean, history, incremental, insights, marts, quality, refresh, star
 from staylake.plans.warehouse import CURRENT_RUN, RUN_TIMES, Sources, Warehouse
-from staylake.sources.schemas import LISTING_SCRAPES
 from staylake.sources import extracts
-from staylake.sources.tables import new_run_dir, read_table
+from staylake.sources.schemas import LISTING_SCRAPES
+from staylake.sources.tables import GenerationStore, new_run_dir, read_table
+from staylake.streaming import listings as streams
 
 
 def _listings(spark: SparkSession, root: str) -> DataFrame:
@@ -466,3 +468,75 @@ def check_suite(spark: SparkSession, root: str) -> DataFrame:
     target = refresh.RefreshTarget(spark, new_run_dir(spark, "warehouse"))
     tables = refresh.refresh_warehouse(Sources.read(spark, root), target, CURRENT_RUN)
     return checks.run_checks(tables)
+
+
+def host_operator_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Hosts grouped into operators: connected through listings that appear
+    under more than one host."""
+    raw = _listings(spark, root)
+    out = graph.component_summary(raw, "host_id", "listing_id", nodes=raw)
+    return out.select("host_id", F.col("component").alias("group_id"), F.col("group_nodes").cast("bigint")
+                      .alias("group_hosts"), F.col("group_items").cast("bigint").alias("group_listings"))
+
+
+# streams
+
+def incremental_listing_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Append each arrived extract file to the raw listing rows exactly once,
+    as a restartable stream; a second run over the same files adds nothing."""
+    run = new_run_dir(spark, "incremental_listing_ingest")
+    for _ in range(2):
+        streams.ingest_extract_stream(spark, root, f"{run}/out", f"{run}/checkpoint")
+    return streams.ingested_rows(spark, f"{run}/out")
+
+
+def stream_host_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The current host table maintained by a stream over arriving listing rows."""
+    run = new_run_dir(spark, "stream_host_latest")
+    streams.host_latest_stream(spark, root, f"{run}/hosts", f"{run}/checkpoint")
+    return streams.current_hosts(spark, f"{run}/hosts")
+
+
+def stream_area_month_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Listing and active counts per neighbourhood and month kept by a stream
+    that corrects earlier months when late or restated rows arrive."""
+    run = new_run_dir(spark, "stream_area_month_counts")
+    streams.area_month_count_stream(spark, root, f"{run}/counts", f"{run}/checkpoint")
+    return streams.area_month_counts(spark, f"{run}/counts")
+
+
+# incremental maintenance
+
+def _new_extract_rows(spark: SparkSession, root: str) -> DataFrame:
+    parsed = extracts.parse_records(_records(spark, root))
+    return incremental.as_listing_rows(extracts.accepted_rows(parsed))
+
+
+def latest_listing_state_table(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the current-listings table of the raw listing rows to ``path``."""
+    insights.latest_listing_state(_dedup(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def merge_listing_current(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert newly arrived extract rows into the stored current-listings
+    table; only listings present in the new rows are recomputed."""
+    run = new_run_dir(spark, "merge_listing_current")
+    store = GenerationStore(spark, f"{run}/current")
+    base = _listings(spark, root)
+    store.write(insights.latest_listing_state(clean.deduplicate_scrapes(base, None)))
+    new_rows = _new_extract_rows(spark, root)
+    return store.write(incremental.merge_current_listings(store.read(), base, new_rows))
+
+
+def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the stored neighbourhood mart up to date after new extract rows
+    land, recomputing only the months they change."""
+    run = new_run_dir(spark, "incremental_mart_refresh")
+    store = GenerationStore(spark, f"{run}/mart")
+    src = Sources.read(spark, root)
+    old = incremental.warehouse_over(src, src.listings, CURRENT_RUN)
+    store.write(marts.mart_listing_neighbourhood(old.fact_wide))
+    new_rows = _new_extract_rows(spark, root).checkpoint()
+    new = incremental.warehouse_over(src, src.listings.unionByName(new_rows), CURRENT_RUN)
+    return store.write(incremental.refresh_neighbourhood_mart(store.read(), old, new, new_rows))

@@ -128,3 +128,33 @@ class GenerationStore:
         path = f"{self.root}/gen={last + 1:06d}"
         write_parquet(df, path, "errorifexists")
         return self.spark.read.parquet(path)
+
+
+class BatchVersionedTable:
+    """A table rewritten by each micro-batch of a stream: batch N writes the
+    whole table as it stands after N to ``batch=N`` (with overwrite), starting
+    from the table of the latest earlier batch. A replayed batch therefore
+    rewrites its own directory from the same starting point, so replays never
+    apply a change twice."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _done(self) -> list[int]:
+        ids = []
+        for n in list_dirs(self.spark, self.root):
+            if n.startswith("batch=") and path_exists(self.spark, f"{self.root}/{n}/_SUCCESS"):
+                ids.append(int(n.split("=", 1)[1]))
+        return sorted(ids)
+
+    def read_before(self, batch_id: int) -> DataFrame | None:
+        earlier = [i for i in self._done() if i < batch_id]
+        return self.spark.read.parquet(f"{self.root}/batch={earlier[-1]}") if earlier else None
+
+    def read_latest(self) -> DataFrame | None:
+        done = self._done()
+        return self.spark.read.parquet(f"{self.root}/batch={done[-1]}") if done else None
+
+    def write(self, batch_id: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
