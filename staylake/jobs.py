@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from staylake.operators import graph
 from staylake.plans import analyses, checks, clean, history, incremental, insights, marts, quality, refresh, star
 from staylake.plans.warehouse import CURRENT_RUN, RUN_TIMES, Sources, Warehouse
-from staylake.sources import extracts
+from staylake.sources import extracts, layout, reference
 from staylake.sources.schemas import LISTING_SCRAPES
 from staylake.sources.tables import GenerationStore, new_run_dir, read_table
 from staylake.streaming import listings as streams
@@ -540,3 +540,42 @@ def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     new_rows = _new_extract_rows(spark, root).checkpoint()
     new = incremental.warehouse_over(src, src.listings.unionByName(new_rows), CURRENT_RUN)
     return store.write(incremental.refresh_neighbourhood_mart(store.read(), old, new, new_rows))
+
+
+# reference tables and keyed gold layout
+
+def load_area_reference(spark: SparkSession, root: str) -> DataFrame:
+    """Load the area lookup, census tables and suburb map into typed raw
+    tables, writing rejected rows with a reason to a quarantine table; one row
+    of counts per table."""
+    src = Sources.read(spark, root)
+    run = new_run_dir(spark, "load_area_reference")
+    counts = []
+    for result in reference.load_reference_tables(src.area_codes, src.census_g01, src.census_g02, src.suburbs):
+        result.loaded.write.parquet(f"{run}/raw/{result.table_name}")
+        result.rejected.write.parquet(f"{run}/quarantine/{result.table_name}")
+        loaded = spark.read.parquet(f"{run}/raw/{result.table_name}").count()
+        rejected = spark.read.parquet(f"{run}/quarantine/{result.table_name}").count()
+        counts.append((result.table_name, loaded + rejected, loaded, rejected))
+    return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint")
+
+
+# Keyed gold tables and the surrogate key each is organised by.
+KEYED_GOLD = [
+    ("dim_host", "host_sk"), ("dim_listing", "listing_sk"), ("dim_lga", "lga_sk"), ("dim_suburb", "suburb_sk"),
+    ("census_demographics", "lga_sk"), ("census_economics", "lga_sk"),
+]
+
+
+def gold_keyed_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the warehouse, then store the six keyed gold tables range
+    partitioned and sorted by surrogate key; one row per stored table."""
+    run = new_run_dir(spark, "gold_keyed_layout")
+    tables = refresh.refresh_warehouse(Sources.read(spark, root), refresh.RefreshTarget(spark, f"{run}/warehouse"),
+                                       CURRENT_RUN)
+    out = []
+    for name, key in KEYED_GOLD:
+        path = f"{run}/keyed/{name}"
+        rows = layout.write_keyed(tables[name], key, path)
+        out.append((name, key, path, rows))
+    return spark.createDataFrame(out, "table_name string, key string, path string, row_count bigint")
