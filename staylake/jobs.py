@@ -512,12 +512,6 @@ def _new_extract_rows(spark: SparkSession, root: str) -> DataFrame:
     return incremental.as_listing_rows(extracts.accepted_rows(parsed))
 
 
-def latest_listing_state_table(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Write the current-listings table of the raw listing rows to ``path``."""
-    insights.latest_listing_state(_dedup(spark, root)).write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def merge_listing_current(spark: SparkSession, root: str) -> DataFrame:
     """Upsert newly arrived extract rows into the stored current-listings
     table; only listings present in the new rows are recomputed."""
@@ -579,3 +573,13 @@ def gold_keyed_layout(spark: SparkSession, root: str) -> DataFrame:
         rows = layout.write_keyed(tables[name], key, path)
         out.append((name, key, path, rows))
     return spark.createDataFrame(out, "table_name string, key string, path string, row_count bigint")
+
+
+def clean_census_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """Census demographics with an integer area code."""
+    return _warehouse(spark, root).clean_census_demographics
+
+
+def census_demographics(spark: SparkSession, root: str) -> DataFrame:
+    """Census demographics keyed by area surrogate key."""
+    return _warehouse(spark, root).census_demographics
