@@ -15,37 +15,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _cols(cs: Iterable[Column | str]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cs]
+def quote(name: str) -> str:
+    """A column name as a quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_term(term: str) -> str:
+    """A plain column name quoted; any other SQL expression kept as written."""
+    return quote(term) if term.replace("_", "").isalnum() else term
 
 
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     count_as: str | None = None,
 ) -> DataFrame:
     """Keep, for every key, the row greatest by ``order`` and then by all other
     columns in table order (NULL lowest, strings by code point, false < true).
 
-    ``order`` may hold expressions, such as a flag that makes NULL dates win.
-    The result keeps the input's columns and order; ``count_as`` adds the number
-    of input rows of the key.
+    ``order`` holds column names or SQL expressions, such as
+    ``scraped_date IS NULL`` to make a missing date count as newest. The
+    result keeps the input's columns and order; ``count_as`` adds the number
+    of input rows of the key. The expressions are built as SQL text so a wide
+    row costs one call into the JVM rather than one per field.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    order_cols = _cols(order)
-    ranked = F.struct(
-        *[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
-        *[F.col(c).alias(c) for c in rest],
-    )
-    aggs = [F.max(ranked).alias("_latest")]
+    fields = [f"{sql_term(o)} AS _o{i}" for i, o in enumerate(order)] + [f"{quote(c)} AS {quote(c)}" for c in rest]
+    aggs = [F.expr(f"max(struct({', '.join(fields)}))").alias("_latest")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     out = df.groupBy(*keys).agg(*aggs)
-    extra = [count_as] if count_as else []
-    return out.select(
-        *[(F.col(c) if c in keys else F.col(f"_latest.{c}")).alias(c) for c in df.columns], *extra)
+    cols = [quote(c) if c in keys else f"_latest.{quote(c)} AS {quote(c)}" for c in df.columns]
+    return out.selectExpr(*cols, *([quote(count_as)] if count_as else []))
 
 
 def best_per_group(df: DataFrame, keys: Sequence[str], score: Column, nulls_first: bool = True) -> DataFrame:
@@ -78,18 +81,26 @@ def lower_case_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").alias(c.lower()) for c in df.columns])
 
 
+def sql_literal(value: object) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(value)
+
+
 def fill_blank(df: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
     """Replace NULL or exactly '' (no trimming) by a per-column default."""
-    return df.select(*[
-        F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit(defaults[c])).alias(c) if c in defaults else F.col(c)
+    return df.selectExpr(*[
+        f"coalesce(nullif({quote(c)}, ''), {sql_literal(defaults[c])}) AS {quote(c)}" if c in defaults else quote(c)
         for c in df.columns
     ])
 
 
 def fill_null(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace NULL by a per-column default, keeping the column type."""
-    return df.select(*[
-        F.coalesce(F.col(c), F.lit(defaults[c]).cast(df.schema[c].dataType)).alias(c) if c in defaults else F.col(c)
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    return df.selectExpr(*[
+        f"coalesce({quote(c)}, CAST({sql_literal(defaults[c])} AS {types[c]})) AS {quote(c)}" if c in defaults
+        else quote(c)
         for c in df.columns
     ])
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions.scalar import timestamp_text
+from staylake.operators.rows import quote
 
 VERSION_COLUMNS = ("scd_id", "updated_at", "valid_from", "valid_to")
 
@@ -27,6 +28,14 @@ def run_timestamp(run_ts: str) -> Column:
     return F.lit(run_ts).cast("timestamp_ntz")
 
 
+def _ts_sql(run_ts: str) -> str:
+    return f"CAST('{run_ts}' AS TIMESTAMP_NTZ)"
+
+
+def _scd_id_sql(key_text: str, updated_at: str) -> str:
+    return f"md5(concat(CAST({key_text} AS STRING), '|', date_format({updated_at}, 'yyyy-MM-dd HH:mm:ss')))"
+
+
 def scd_id(key_text: Column, updated_at: Column) -> Column:
     """MD5 of the key text, '|' and the version's update time."""
     return F.md5(F.concat(key_text.cast("string"), F.lit("|"), timestamp_text(updated_at)))
@@ -49,15 +58,15 @@ def assert_unique_keys(batch: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"batch rejected: key {bad[0].asDict()} is NULL or occurs more than once")
 
 
-def first_load(batch: DataFrame, key_text: Column, run_ts: str) -> DataFrame:
+def first_load(batch: DataFrame, key_text: str, run_ts: str) -> DataFrame:
     """History after loading a batch into an empty history: one open version per row."""
-    ts = run_timestamp(run_ts)
-    return batch.select(
-        *batch.columns,
-        scd_id(key_text, ts).alias("scd_id"),
-        ts.alias("updated_at"),
-        ts.alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+    ts = _ts_sql(run_ts)
+    return batch.selectExpr(
+        *[quote(c) for c in batch.columns],
+        f"{_scd_id_sql(quote(key_text), ts)} AS scd_id",
+        f"{ts} AS updated_at",
+        f"{ts} AS valid_from",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS valid_to",
     )
 
 
@@ -78,51 +87,38 @@ def merge_versions(
     * open keys missing from the batch stay open.
 
     ``keys`` match batch rows to versions; ``key_text`` names the column whose
-    text is hashed into ``scd_id``. The batch must hold each key once.
+    text is hashed into ``scd_id``. The batch must hold each key once. The
+    per-row logic is one SQL expression that yields one or two versions.
     """
     if history is None:
-        return first_load(batch, F.col(key_text), run_ts)
-    ts = run_timestamp(run_ts)
+        return first_load(batch, key_text, run_ts)
+    ts = _ts_sql(run_ts)
     data_cols = batch.columns
-    is_open = F.col("valid_to").isNull()
-    closed = history.where(~is_open)
-    opened = history.where(is_open)
+    closed = history.where("valid_to IS NOT NULL")
+    opened = history.where("valid_to IS NULL")
 
-    h = opened.select(*[F.col(c).alias(f"h_{c}") for c in data_cols + list(VERSION_COLUMNS)], *[F.col(k).alias(k) for k in keys])
-    b = batch.select(*[F.col(c).alias(f"b_{c}") for c in data_cols], *[F.col(k).alias(k) for k in keys])
+    h = opened.selectExpr(*[f"{quote(c)} AS {quote('h_' + c)}" for c in data_cols + list(VERSION_COLUMNS)],
+                          *[quote(k) for k in keys])
+    b = batch.selectExpr(*[f"{quote(c)} AS {quote('b_' + c)}" for c in data_cols], *[quote(k) for k in keys])
     # The join keys double as partitioning columns, so a batch that is already
     # hash-partitioned by them (after de-duplication) is not shuffled again.
     j = h.join(b, list(keys), "full")
 
-    in_history = F.col(f"h_{VERSION_COLUMNS[0]}").isNotNull()
-    in_batch = F.lit(True)
-    for k in keys:
-        in_batch = in_batch & F.col(f"b_{k}").isNotNull()
-    same = F.lit(True)
-    for c in tracked:
-        same = same & F.col(f"h_{c}").eqNullSafe(F.col(f"b_{c}"))
-    changed = in_history & in_batch & ~same
-
-    old_version = F.struct(
-        *[F.col(f"h_{c}").alias(c) for c in data_cols],
-        F.col("h_scd_id").alias("scd_id"),
-        F.col("h_updated_at").alias("updated_at"),
-        F.col("h_valid_from").alias("valid_from"),
-        F.when(changed, ts).otherwise(F.col("h_valid_to")).alias("valid_to"),
-    )
-    new_version = F.struct(
-        *[F.col(f"b_{c}").alias(c) for c in data_cols],
-        scd_id(F.col(f"b_{key_text}"), ts).alias("scd_id"),
-        ts.alias("updated_at"),
-        ts.alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-    )
-    versions = (
-        F.when(~in_history, F.array(new_version))
-        .when(changed, F.array(old_version, new_version))
-        .otherwise(F.array(old_version))
-    )
-    current = j.select(F.inline(versions))
+    in_history = "h_scd_id IS NOT NULL"
+    in_batch = " AND ".join(f"{quote('b_' + k)} IS NOT NULL" for k in keys)
+    same = " AND ".join(f"{quote('h_' + c)} <=> {quote('b_' + c)}" for c in tracked) or "TRUE"
+    changed = f"({in_history}) AND ({in_batch}) AND NOT ({same})"
+    old_version = "struct(" + ", ".join(
+        [f"{quote('h_' + c)} AS {quote(c)}" for c in data_cols]
+        + ["h_scd_id AS scd_id", "h_updated_at AS updated_at", "h_valid_from AS valid_from",
+           f"CASE WHEN {changed} THEN {ts} ELSE h_valid_to END AS valid_to"]) + ")"
+    new_version = "struct(" + ", ".join(
+        [f"{quote('b_' + c)} AS {quote(c)}" for c in data_cols]
+        + [f"{_scd_id_sql(quote('b_' + key_text), ts)} AS scd_id", f"{ts} AS updated_at", f"{ts} AS valid_from",
+           "CAST(NULL AS TIMESTAMP_NTZ) AS valid_to"]) + ")"
+    versions = (f"CASE WHEN NOT ({in_history}) THEN array({new_version}) "
+                f"WHEN {changed} THEN array({old_version}, {new_version}) ELSE array({old_version}) END")
+    current = j.selectExpr(f"inline({versions})")
     return closed.select(*current.columns).unionByName(current)
 
 

@@ -48,7 +48,7 @@ def clean_hosts(raw: DataFrame) -> DataFrame:
     hosts = raw.where(F.col("host_id").isNotNull()).select(*HOST_COLUMNS, "scraped_date")
     latest = latest_per_key(
         hosts, ["host_id"],
-        order=[F.col("scraped_date").isNull(), F.col("scraped_date"), *HOST_ATTRIBUTES],
+        order=["scraped_date IS NULL", "scraped_date", *HOST_ATTRIBUTES],
     )
     return fill_blank(latest.select(*HOST_COLUMNS), HOST_BLANK_DEFAULTS)
 
