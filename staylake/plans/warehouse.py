@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from staylake.operators.scd2 import replay_runs
 from staylake.plans import clean, history, star
 from staylake.sources.schemas import AREA_CODES, CENSUS_G02, LISTING_SCRAPES, SUBURB_AREA_MAP
-from staylake.sources.tables import GenerationStore, read_table
+from staylake.sources.tables import GenerationStore, ensure_checkpoint_dir, read_table
 
 # Run times of the warehouse: the first run on 1 November 2020 saw the rows
 # loaded by then; the current run on 1 October 2021 sees every row.
@@ -58,11 +58,12 @@ class Warehouse:
     """
 
     def __init__(self, sources: Sources, run_times: Sequence[str] = RUN_TIMES, store_root: str | None = None,
-                 listings_deduplicated: bool = False):
+                 listings_deduplicated: bool = False, checkpoint_deduplicated: bool = False):
         self.src = sources
         self.run_times = tuple(run_times)
         self.store_root = store_root
         self.listings_deduplicated = listings_deduplicated
+        self.checkpoint_deduplicated = checkpoint_deduplicated
 
     def _store(self, name: str):
         if self.store_root is None:
@@ -77,9 +78,18 @@ class Warehouse:
     # cleaned layer
     @cached_property
     def deduplicated(self) -> DataFrame:
+        """One latest row per listing and scrape date. It feeds both the
+        current run's history batch and the fact's review measures; with
+        ``checkpoint_deduplicated`` it is computed once and stored in the
+        checkpoint folder, keeping its partitioning by listing key for the
+        joins that follow."""
         if self.listings_deduplicated:
             return self.src.listings
-        return clean.deduplicate_scrapes(self.src.listings)
+        dedup = clean.deduplicate_scrapes(self.src.listings)
+        if self.checkpoint_deduplicated:
+            ensure_checkpoint_dir(dedup.sparkSession)
+            dedup = dedup.checkpoint()
+        return dedup
 
     @cached_property
     def clean_listings(self) -> DataFrame:
@@ -157,7 +167,14 @@ class Warehouse:
 
     @cached_property
     def fact_wide(self) -> DataFrame:
-        return star.fact_listing_wide(self.history_listings, self.dim_host, self.dim_lga, self.deduplicated)
+        """The fact with its listing, host and area attributes. Marts and
+        analyses read it in several branches; with ``checkpoint_deduplicated``
+        it is also stored once in the checkpoint folder, like a gold table,
+        so no branch recomputes the history joins."""
+        wide = star.fact_listing_wide(self.history_listings, self.dim_host, self.dim_lga, self.deduplicated)
+        if self.checkpoint_deduplicated:
+            wide = wide.checkpoint()
+        return wide
 
     @cached_property
     def fact_listing(self) -> DataFrame:
