@@ -157,14 +157,18 @@ def approx_price_quantiles(deduplicated: DataFrame, area_codes: DataFrame, accur
                       F.col("_q")[1].cast("int").alias("p90_estimate"))
 
 
-def approx_distinct_hosts_by_area_month(raw: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Distinct hosts per neighbourhood and month from a HyperLogLog++ sketch
-    (relative standard deviation ``relative_sd``), with exact row counts."""
+def approx_distinct_hosts_by_area_month(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Distinct hosts per neighbourhood and month from mergeable HLL sketches
+    (Apache DataSketches, 2^lg_config_k buckets: about 0.8% standard error at
+    14), with exact row counts. Small groups stay in the sketch's exact list
+    mode, so they are counted exactly; the per-group sketches can be stored
+    and unioned across months or areas without rereading rows."""
     rows = raw.where(F.col("host_id").isNotNull())
-    out = rows.groupBy("listing_neighbourhood", month_bucket("scraped_date").alias("month")).agg(
-        F.approx_count_distinct("host_id", relative_sd).cast("double").alias("hosts_estimate"),
-        F.count(F.lit(1)).alias("rows"))
-    return out
+    sketches = rows.groupBy("listing_neighbourhood", month_bucket("scraped_date").alias("month")).agg(
+        F.hll_sketch_agg("host_id", lg_config_k).alias("sketch"), F.count(F.lit(1)).alias("rows"))
+    return sketches.select("listing_neighbourhood", "month",
+                           F.hll_sketch_estimate("sketch").cast("double").alias("hosts_estimate"),
+                           F.col("rows").cast("bigint"))
 
 
 def superhost_price_premium(deduplicated: DataFrame, area_codes: DataFrame) -> DataFrame:
