@@ -97,15 +97,18 @@ def duplicate_scrape_rows(raw: DataFrame) -> DataFrame:
     """Per source file: rows, rows repeating another row of the same file, and
     rows repeating a row loaded at an earlier time (any file).
 
-    The earliest load of each distinct row comes from a window partitioned by
-    the row's content, so copies meet in one partition without a self-join.
+    Copies are first collapsed to one counted row per (content, file, load
+    time), a map-side combined aggregate, so even a row copied into a third of
+    the table reaches the window below as a handful of rows. The window then
+    finds each content's earliest load without a self-join.
     """
+    collapsed = raw.groupBy("source_file", "loaded_at", *LISTING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     first_seen = F.min("loaded_at").over(Window.partitionBy(*LISTING_COLUMNS))
-    flagged = raw.select(*LISTING_COLUMNS, "source_file",
-                         (first_seen < F.col("loaded_at")).cast("int").alias("_earlier"))
-    per_row = flagged.groupBy("source_file", *LISTING_COLUMNS).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("_earlier").alias("earlier"))
-    per_file = per_row.groupBy("source_file").agg(
+    flagged = collapsed.select("source_file", "n", *LISTING_COLUMNS,
+                               F.when(first_seen < F.col("loaded_at"), F.col("n")).otherwise(0).alias("_earlier"))
+    per_content = flagged.groupBy("source_file", *LISTING_COLUMNS).agg(
+        F.sum("n").alias("n"), F.sum("_earlier").alias("earlier"))
+    per_file = per_content.groupBy("source_file").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"), F.sum("earlier").alias("earlier"))
     return per_file.select(
         "source_file", F.col("rows").cast("bigint"),
