@@ -584,3 +584,10 @@ def clean_census_demographics(spark: SparkSession, root: str) -> DataFrame:
 def census_demographics(spark: SparkSession, root: str) -> DataFrame:
     """Census demographics keyed by area surrogate key."""
     return _warehouse(spark, root).census_demographics
+
+
+def neighbourhood_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly median active price per area and its change from the area's
+    previous month, to spot areas where prices move against occupancy."""
+    src = Sources.read(spark, root)
+    return insights.area_price_trend(clean.deduplicate_scrapes(src.listings, None), src.area_codes)

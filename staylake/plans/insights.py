@@ -365,3 +365,18 @@ def suburb_resolution(hosts: DataFrame, suburbs: DataFrame, area_codes: DataFram
     return out.select("host_id", "host_neighbourhood", n.cast("bigint").alias("candidates"), status.alias("status"),
                       F.col("lga_code").cast("bigint"))
 
+
+
+def area_price_trend(deduplicated: DataFrame, area_codes: DataFrame) -> DataFrame:
+    """Monthly median active nightly price per area and its change in percent
+    from the area's previous month with active prices. The window runs over
+    one row per area and month."""
+    base = with_area(scrape_base(deduplicated), area_codes).where(F.col("active") & F.col("price").isNotNull())
+    monthly = base.groupBy("lga_code", "month").agg(
+        F.count(F.lit(1)).alias("active_rows"), F.percentile("price", 0.5).alias("median_price"))
+    w = Window.partitionBy("lga_code").orderBy("month")
+    prev = F.lag("median_price").over(w)
+    return monthly.select(
+        "lga_code", "month", F.col("active_rows").cast("bigint"), F.col("median_price").cast("double"),
+        prev.cast("double").alias("previous_median"),
+        F.when(prev != 0, F.lit(100.0) * (F.col("median_price") - prev) / prev).alias("change_pct"))
