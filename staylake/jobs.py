@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from staylake.operators import graph
 from staylake.plans import analyses, checks, clean, history, incremental, insights, marts, quality, refresh, star
 from staylake.plans.warehouse import CURRENT_RUN, RUN_TIMES, Sources, Warehouse
-from staylake.sources import extracts, layout, reference
+from staylake.sources import extracts, layout, lookups
 from staylake.sources.schemas import LISTING_SCRAPES
 from staylake.sources.tables import GenerationStore, new_run_dir, read_table
 from staylake.streaming import listings as streams
@@ -537,7 +537,7 @@ def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     return store.write(incremental.refresh_neighbourhood_mart(store.read(), old, new, new_rows))
 
 
-# reference tables and keyed gold layout
+# lookup tables and keyed gold layout
 
 def load_area_reference(spark: SparkSession, root: str) -> DataFrame:
     """Load the area lookup, census tables and suburb map into typed raw
@@ -546,7 +546,7 @@ def load_area_reference(spark: SparkSession, root: str) -> DataFrame:
     src = Sources.read(spark, root)
     run = new_run_dir(spark, "load_area_reference")
     counts = []
-    for result in reference.load_reference_tables(src.area_codes, src.census_g01, src.census_g02, src.suburbs):
+    for result in lookups.load_lookup_tables(src.area_codes, src.census_g01, src.census_g02, src.suburbs):
         result.loaded.write.parquet(f"{run}/raw/{result.table_name}")
         result.rejected.write.parquet(f"{run}/quarantine/{result.table_name}")
         loaded = spark.read.parquet(f"{run}/raw/{result.table_name}").count()

@@ -35,7 +35,7 @@ def census_g01_schema(df: DataFrame) -> T.StructType:
 
 
 def enforce(df: DataFrame, schema: T.StructType, census: bool) -> tuple[DataFrame, DataFrame]:
-    """(loaded rows, rejected rows with reason) of one reference table."""
+    """(loaded rows, rejected rows with reason) of one lookup table."""
     lowered = lower_case_columns(df)
     typed = lowered.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     checks = []
@@ -52,7 +52,7 @@ def enforce(df: DataFrame, schema: T.StructType, census: bool) -> tuple[DataFram
     return loaded, rejected
 
 
-def load_reference_tables(area_codes: DataFrame, census_g01: DataFrame, census_g02: DataFrame,
+def load_lookup_tables(area_codes: DataFrame, census_g01: DataFrame, census_g02: DataFrame,
                           suburbs: DataFrame) -> list[LoadResult]:
     specs = [
         ("area_codes", area_codes, AREA_CODES, False),
