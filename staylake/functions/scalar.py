@@ -39,10 +39,17 @@ def timestamp_text(c: Column | str) -> Column:
 
 def surrogate_key(*cols: Column | str) -> Column:
     """Lower-case hex MD5 of the parts joined by '-', NULL parts replaced by a marker."""
+    if all(isinstance(c, str) for c in cols):
+        return F.expr(surrogate_key_sql(*cols))
     parts = [F.coalesce(as_key_text(c), F.lit(NULL_KEY_TEXT)) for c in cols]
     return F.md5(F.concat_ws("-", *parts))
 
 
+def surrogate_key_sql(*names: str) -> str:
+    parts = ", ".join(f"coalesce(CAST(`{n}` AS STRING), '{NULL_KEY_TEXT}')" for n in names)
+    return f"md5(concat_ws('-', {parts}))"
+
+
 def parse_code(c: Column | str, prefix: str = "LGA") -> Column:
     """Turn a prefixed area code such as 'LGA10050' into the integer 10050.
 
@@ -124,3 +131,19 @@ def binned_mean(bands: Iterable[tuple[str, str]], total: Column | str, places: i
         weighted = term if weighted is None else weighted + term
     q = F.try_divide(weighted, F.nullif(_col(total).cast("decimal(20,0)"), F.lit(0).cast("decimal(20,0)")))
     return F.round(q, places)
+
+
+# The same arithmetic as SQL text, for wide projections that are cheaper to
+# build as one expression string than as many Column calls.
+
+def exact_ratio_sql(num: str, den: str, places: int = 2) -> str:
+    return (f"CAST(round(try_divide(CAST({num} AS {EXACT}), nullif(CAST({den} AS {EXACT}), 0)), {places})"
+            f" AS double)")
+
+
+def percent_sql(part: str, whole: str, places: int = 2) -> str:
+    return exact_ratio_sql(f"({part}) * 100", whole, places)
+
+
+def integer_divide_sql(a: str, b: str) -> str:
+    return f"CASE WHEN ({b}) != 0 THEN CAST(CAST({a} AS {EXACT}) / CAST({b} AS {EXACT}) AS bigint) END"

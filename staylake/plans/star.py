@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.functions.scalar import is_active, revenue_estimate, stay_estimate, surrogate_key
+from staylake.functions.scalar import is_active, revenue_estimate, stay_estimate, surrogate_key, surrogate_key_sql
 from staylake.operators.joins import join_lookup
 from staylake.sources.schemas import REVIEW_MEASURES
 
@@ -85,14 +85,13 @@ def fact_listing_wide(
     come from the latest raw version of the same listing and date, missing
     measures read as 0.
     """
-    listings = listing_history.where(F.col("valid_to").isNull()).select(
-        listing_sk().alias("listing_sk"), "listing_id", "scraped_date", "host_id", "listing_neighbourhood",
-        "property_type", "room_type", "accommodates", "price", "has_availability", "availability_30")
-    hosts = host_dim.where(F.col("is_current")).select(
-        "host_sk", "host_id", "host_is_superhost", "host_neighbourhood")
-    areas = lga_dim.where(F.col("is_current")).select("lga_sk", "lga_code", F.col("lga_name"))
-    review_rows = reviews.select(
-        "listing_id", "scraped_date", *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in REVIEW_MEASURES])
+    listings = listing_history.where("valid_to IS NULL").selectExpr(
+        f"{surrogate_key_sql('listing_id', 'scraped_date', 'valid_from')} AS listing_sk", "listing_id",
+        "scraped_date", "host_id", "listing_neighbourhood", "property_type", "room_type", "accommodates", "price",
+        "has_availability", "availability_30")
+    hosts = host_dim.where("is_current").select("host_sk", "host_id", "host_is_superhost", "host_neighbourhood")
+    areas = lga_dim.where("is_current").select("lga_sk", "lga_code", "lga_name")
+    review_rows = reviews.selectExpr("listing_id", "scraped_date", *[f"coalesce({m}, 0) AS {m}" for m in REVIEW_MEASURES])
 
     # Reviews share the listing key (and its partitioning); hosts are joined on
     # host_id, where adaptive execution splits a heavily loaded host; areas are
@@ -102,11 +101,12 @@ def fact_listing_wide(
         .join(hosts, "host_id", "inner")
     )
     joined = join_lookup(joined, areas, F.col("listing_neighbourhood") == F.col("lga_name"))
-    return joined.select(
+    return joined.selectExpr(
         "listing_sk", "host_sk", "lga_sk", "scraped_date", "price", "availability_30", *REVIEW_MEASURES,
-        is_active().alias("active_listing"),
-        stay_estimate().alias("number_of_stays"),
-        revenue_estimate().alias("estimated_revenue"),
+        "CASE WHEN has_availability THEN 1 ELSE 0 END AS active_listing",
+        "CAST(CASE WHEN has_availability THEN 30 - availability_30 END AS int) AS number_of_stays",
+        "CAST(CASE WHEN has_availability THEN 30 - availability_30 END AS bigint) * CAST(price AS bigint)"
+        " AS estimated_revenue",
         *FACT_CONTEXT,
     )
 
