@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staylake.operators import graph
 from staylake.plans import analyses, checks, clean, history, incremental, insights, marts, quality, refresh, star
-from staylake.plans.warehouse import CURRENT_RUN, RUN_TIMES, Sources, Warehouse
+from staylake.plans.warehouse import CURRENT_RUN, Sources, Warehouse
 from staylake.sources import extracts, layout, lookups
 from staylake.sources.schemas import LISTING_SCRAPES
 from staylake.sources.tables import GenerationStore, new_run_dir, read_table

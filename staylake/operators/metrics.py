@@ -42,9 +42,3 @@ def pearson(x: Column, y: Column) -> Column:
     varies = (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
     return F.when((n >= 2) & varies,
                   (n * sxy - sx * sy) / F.sqrt((n * sxx - sx * sx) * (n * syy - sy * sy)))
-
-
-def count_distinct_with_null(c: Column | str) -> Column:
-    """Distinct values of a column, NULL counting as one value of its own."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.count_distinct(c) + F.max(c.isNull().cast("int"))

@@ -121,15 +121,3 @@ def previous_in_group(value: Column | str, partition: Sequence[str], order: Colu
     """Value of the previous row present in the group (gaps are skipped)."""
     w = Window.partitionBy(*partition).orderBy(order)
     return F.lag(value).over(w)
-
-
-def row_has_changed(cols: Sequence[str], partition: Sequence[str], order: Column | str) -> Column:
-    """True on a group's first row and wherever any column differs from the
-    previous row's value, NULL comparing equal to NULL."""
-    w = Window.partitionBy(*partition).orderBy(order)
-    first = F.lag(F.lit(1)).over(w).isNull()
-    differs = None
-    for c in cols:
-        d = ~F.col(c).eqNullSafe(F.lag(c).over(w))
-        differs = d if differs is None else (differs | d)
-    return first | differs

@@ -26,7 +26,6 @@ from staylake.plans.clean import (
 
 HOST_TRACKED = HOST_ATTRIBUTES
 LISTING_TRACKED = CLEAN_LISTING_COLUMNS
-LISTING_HISTORY_COLUMNS = ["surrogate_key", *CLEAN_LISTING_COLUMNS]
 
 
 def rows_seen_by_runs(raw: DataFrame, run_times: Sequence[str]) -> list[tuple[str, DataFrame]]:

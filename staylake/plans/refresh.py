@@ -28,9 +28,6 @@ from staylake.sources.tables import list_dirs, path_exists
 
 CLEAN_TABLES = ["clean_listings", "clean_hosts", "clean_reviews", "clean_census_demographics",
                 "clean_census_economics", "clean_lga", "clean_suburbs"]
-HISTORY_TABLES = ["history_hosts", "history_listings", "history_lga", "history_suburbs"]
-GOLD_TABLES = ["dim_host", "dim_listing", "dim_lga", "dim_suburb", "fact_listing", "census_demographics",
-               "census_economics"]
 
 
 def run_tag(run_ts: str) -> str:

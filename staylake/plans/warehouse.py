@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staylake.operators.scd2 import replay_runs
 from staylake.plans import clean, history, star
@@ -187,11 +186,3 @@ class Warehouse:
     @cached_property
     def census_economics(self) -> DataFrame:
         return star.census_keyed(self.clean_census_economics, self.dim_lga)
-
-
-def warehouse(spark: SparkSession, root: str, run_times: Sequence[str] = RUN_TIMES) -> Warehouse:
-    return Warehouse(Sources.read(spark, root), run_times)
-
-
-def open_versions_only(df: DataFrame) -> DataFrame:
-    return df.where(F.col("valid_to").isNull())

@@ -68,13 +68,6 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
     writer.parquet(path)
 
 
-def materialize(df: DataFrame, path: str, partition_by=None) -> DataFrame:
-    """Write ``df`` to a new directory and return it read back, which cuts the
-    lineage so later stages start from stored files."""
-    write_parquet(df, path, "errorifexists", partition_by)
-    return df.sparkSession.read.parquet(path)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
