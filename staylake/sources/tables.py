@@ -32,19 +32,13 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
 def work_root(spark: SparkSession) -> str:
     """The shared folder that derived tables and checkpoints go to.
 
-    Taken from ``spark.checkpoint.dir``. When a session has none (a local
-    session started without it), a folder under the SQL warehouse location is
-    used and registered as the checkpoint folder.
+    Taken from the session's ``spark.checkpoint.dir``. A session started
+    without one (a local session, say) uses a folder under the SQL warehouse
+    location instead.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/_staylake"
-        spark.conf.set(CHECKPOINT_SETTING, root)
-        try:
-            spark.sparkContext.setCheckpointDir(f"{root}/_checkpoints")
-        except Exception:
-            pass
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_staylake"
     return root.rstrip("/")
 
 
