@@ -591,3 +591,9 @@ def neighbourhood_price_trend(spark: SparkSession, root: str) -> DataFrame:
     previous month, to spot areas where prices move against occupancy."""
     src = Sources.read(spark, root)
     return insights.area_price_trend(clean.deduplicate_scrapes(src.listings, None), src.area_codes)
+
+
+def listing_survival_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each monthly cohort of new listings still present k months later,
+    by the room type they started with."""
+    return insights.listing_survival(_dedup(spark, root))

@@ -380,3 +380,25 @@ def area_price_trend(deduplicated: DataFrame, area_codes: DataFrame) -> DataFram
         "lga_code", "month", F.col("active_rows").cast("bigint"), F.col("median_price").cast("double"),
         prev.cast("double").alias("previous_median"),
         F.when(prev != 0, F.lit(100.0) * (F.col("median_price") - prev) / prev).alias("change_pct"))
+
+
+def listing_survival(deduplicated: DataFrame) -> DataFrame:
+    """Share of each monthly cohort of new listings (by first month and the room
+    type of their first scrape) still present k months later.
+
+    Listings are reduced to one row per listing and month before the cohort
+    join, and both sides of that join are keyed by listing.
+    """
+    base = scrape_base(deduplicated)
+    months = base.select("listing_id", "month").distinct()
+    firsts = base.groupBy("listing_id").agg(F.min(F.struct("scraped_date", "room_type")).alias("_f")).select(
+        "listing_id", month_bucket("_f.scraped_date").alias("cohort_month"), F.col("_f.room_type").alias("room_type"))
+    present = months.join(firsts, "listing_id").select(
+        "cohort_month", "room_type", F.months_between("month", "cohort_month").cast("int").alias("months_after"))
+    counts = present.groupBy("cohort_month", "room_type", "months_after").agg(F.count(F.lit(1)).alias("present"))
+    sizes = counts.where(F.col("months_after") == 0).select(
+        "cohort_month", "room_type", F.col("present").alias("cohort_listings"))
+    out = null_safe_join(counts, sizes, ["cohort_month", "room_type"])
+    return out.select("cohort_month", "room_type", "months_after", F.col("cohort_listings").cast("bigint"),
+                      F.col("present").cast("bigint"),
+                      (F.col("present") / F.col("cohort_listings")).alias("survival_rate"))
