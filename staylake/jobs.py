@@ -27,7 +27,7 @@ def _listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, root: str, **kw) -> Warehouse:
-    kw.setdefault("checkpoint_deduplicated", True)
+    kw.setdefault("checkpoint_layers", True)
     return Warehouse(Sources.read(spark, root), **kw)
 
 

@@ -53,16 +53,21 @@ class Warehouse:
     ``run_times`` are the runs that built the listing and host history (each
     run sees the rows loaded before it, the last sees all); lookups are loaded
     once at the last run. ``store_root`` makes each history run a stored
-    generation that the next run reads.
+    generation that the next run reads. ``checkpoint_layers`` stores the wide
+    fact in the checkpoint folder the first time it is used, like the
+    warehouse's stored gold fact: outputs that read it in several branches
+    then scan stored rows instead of recomputing the history joins. The
+    layers below it stay lazy so that their independent aggregations run
+    side by side in one plan.
     """
 
     def __init__(self, sources: Sources, run_times: Sequence[str] = RUN_TIMES, store_root: str | None = None,
-                 listings_deduplicated: bool = False, checkpoint_deduplicated: bool = False):
+                 listings_deduplicated: bool = False, checkpoint_layers: bool = False):
         self.src = sources
         self.run_times = tuple(run_times)
         self.store_root = store_root
         self.listings_deduplicated = listings_deduplicated
-        self.checkpoint_deduplicated = checkpoint_deduplicated
+        self.checkpoint_layers = checkpoint_layers
 
     def _store(self, name: str):
         if self.store_root is None:
@@ -78,17 +83,10 @@ class Warehouse:
     @cached_property
     def deduplicated(self) -> DataFrame:
         """One latest row per listing and scrape date. It feeds both the
-        current run's history batch and the fact's review measures; with
-        ``checkpoint_deduplicated`` it is computed once and stored in the
-        checkpoint folder, keeping its partitioning by listing key for the
-        joins that follow."""
+        current run's history batch and the fact's review measures."""
         if self.listings_deduplicated:
             return self.src.listings
-        dedup = clean.deduplicate_scrapes(self.src.listings)
-        if self.checkpoint_deduplicated:
-            ensure_checkpoint_dir(dedup.sparkSession)
-            dedup = dedup.checkpoint()
-        return dedup
+        return clean.deduplicate_scrapes(self.src.listings)
 
     @cached_property
     def clean_listings(self) -> DataFrame:
@@ -122,6 +120,12 @@ class Warehouse:
     def _runs(self) -> list[tuple[str, DataFrame]]:
         return history.rows_seen_by_runs(self.src.listings, self.run_times)
 
+    def _checkpointed(self, df: DataFrame) -> DataFrame:
+        if not self.checkpoint_layers:
+            return df
+        ensure_checkpoint_dir(df.sparkSession)
+        return df.checkpoint()
+
     @cached_property
     def history_hosts(self) -> DataFrame:
         return history.history_hosts(self._runs(), store=self._store("history_hosts"))
@@ -166,14 +170,9 @@ class Warehouse:
 
     @cached_property
     def fact_wide(self) -> DataFrame:
-        """The fact with its listing, host and area attributes. Marts and
-        analyses read it in several branches; with ``checkpoint_deduplicated``
-        it is also stored once in the checkpoint folder, like a gold table,
-        so no branch recomputes the history joins."""
-        wide = star.fact_listing_wide(self.history_listings, self.dim_host, self.dim_lga, self.deduplicated)
-        if self.checkpoint_deduplicated:
-            wide = wide.checkpoint()
-        return wide
+        """The fact with its listing, host and area attributes."""
+        return self._checkpointed(
+            star.fact_listing_wide(self.history_listings, self.dim_host, self.dim_lga, self.deduplicated))
 
     @cached_property
     def fact_listing(self) -> DataFrame:
