@@ -35,9 +35,12 @@ def census_g01_schema(df: DataFrame) -> T.StructType:
 
 
 def enforce(df: DataFrame, schema: T.StructType, census: bool) -> tuple[DataFrame, DataFrame]:
-    """(loaded rows, rejected rows with reason) of one lookup table."""
+    """(loaded rows, rejected rows with reason) of one lookup table; columns
+    bind by lower-cased name, and a declared column the file lacks reads as NULL."""
     lowered = lower_case_columns(df)
-    typed = lowered.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    present = set(lowered.columns)
+    typed = lowered.select(*[
+        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
     checks = []
     if census:
         code = F.col("lga_code_2016")

@@ -154,3 +154,18 @@ def test_manifest(spark, sf0001):
         assert r.record_count == len(mine)
         assert r.bytes == sum(len(x["record"].encode()) + 1 for x in mine)
         assert r.folder == path.rsplit("/", 1)[0]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_file_report_matches_plain_python(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not os.path.exists(os.path.join(root, "listing_extract_records.parquet")):
+        pytest.skip("no extract records at this scale")
+    recs = records_of(root)
+    ok, bad = py_parse(recs)
+    report = {r.file_path: r for r in jobs.extract_file_report(spark, root).collect()}
+    for path in {r["file_path"] for r in recs}:
+        data = [r for r in recs if r["file_path"] == path and r["record_no"] > 0]
+        accepted = sum(1 for r in data if (path, r["record_no"]) in ok)
+        assert (report[path].data_records, report[path].accepted) == (len(data), accepted), path
+        assert report[path].accepted + report[path].rejected == report[path].data_records
