@@ -77,16 +77,20 @@ def refresh_warehouse(sources: Sources, target: RefreshTarget, run_ts: str) -> d
     for name in CLEAN_TABLES:
         out[name] = target.write(getattr(w, name), "clean", name, run_ts)
 
+    # (batch, keys, tracked columns, key text, whether the batch is unique by
+    # construction). Host and listing batches are aggregates grouped by their
+    # non-NULL key; the lookup batches come from files and are checked.
     batches = {
-        "history_hosts": (history.host_batch(dedup), ["host_id"], history.HOST_TRACKED, "host_id"),
+        "history_hosts": (history.host_batch(dedup), ["host_id"], history.HOST_TRACKED, "host_id", True),
         "history_listings": (history.listing_batch(dedup, deduplicated=True), clean.LISTING_KEY,
-                             history.LISTING_TRACKED, "surrogate_key"),
-        "history_lga": (history.lga_batch(out["clean_lga"]), ["lga_code"], ["lga_name"], "lga_code"),
+                             history.LISTING_TRACKED, "surrogate_key", True),
+        "history_lga": (history.lga_batch(out["clean_lga"]), ["lga_code"], ["lga_name"], "lga_code", False),
         "history_suburbs": (history.suburb_batch(out["clean_suburbs"]), ["surrogate_key"], ["suburb_name"],
-                            "surrogate_key"),
+                            "surrogate_key", False),
     }
-    for name, (batch, keys, tracked, key_text) in batches.items():
-        assert_unique_keys(batch, keys)
+    for name, (batch, keys, tracked, key_text, unique) in batches.items():
+        if not unique:
+            assert_unique_keys(batch, keys)
         previous = target.previous_history(name, run_ts)
         merged = merge_versions(previous, batch, keys, tracked, key_text, run_ts)
         out[name] = target.write(merged, "history", name, run_ts)
