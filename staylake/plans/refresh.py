@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylake.operators.scd2 import assert_unique_keys, merge_versions
 from staylake.plans import clean, history, marts, star
@@ -120,7 +121,12 @@ def publish_marts(tables: Mapping[str, DataFrame]) -> None:
 
 
 def table_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """(table_name, row_count) of each written table; one small count per table."""
-    rows = [(name, int(df.count())) for name, df in tables.items()]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    """(table_name, row_count) of each written table, as one union of
+    per-table counts rather than one action per table."""
+    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+        F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
