@@ -597,3 +597,10 @@ def listing_survival_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Share of each monthly cohort of new listings still present k months later,
     by the room type they started with."""
     return insights.listing_survival(_dedup(spark, root))
+
+
+def host_response_to_superhost(spark: SparkSession, root: str) -> DataFrame:
+    """Mean active price and free nights of a host's listings in the three
+    months before and after each month it gained superhost status."""
+    raw = _listings(spark, root)
+    return insights.superhost_gain_response(raw, clean.deduplicate_scrapes(raw, None))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from staylake.functions.scalar import month_bucket, revenue_estimate, stay_estimate
 from staylake.operators.joins import join_lookup, null_safe_join
 from staylake.operators.metrics import pearson
+from staylake.plans.history import superhost_transitions
 from staylake.sources.schemas import ACCEPTED_ROOM_TYPES
 
 
@@ -402,3 +403,37 @@ def listing_survival(deduplicated: DataFrame) -> DataFrame:
     return out.select("cohort_month", "room_type", "months_after", F.col("cohort_listings").cast("bigint"),
                       F.col("present").cast("bigint"),
                       (F.col("present") / F.col("cohort_listings")).alias("survival_rate"))
+
+
+def superhost_gain_response(raw: DataFrame, deduplicated: DataFrame, window_months: int = 3) -> DataFrame:
+    """For each month a host gained superhost status, the mean active nightly
+    price and free nights of its listings in the ``window_months`` months
+    before and from that month on, and the price change in percent.
+
+    Listing rows are first reduced to one row per host and month, so the
+    range join to the gain months compares a host's few monthly rows only.
+    """
+    gains = superhost_transitions(raw).where("gained").select("host_id", F.col("month").alias("gained_month"))
+    base = scrape_base(deduplicated).where(F.col("host_id").isNotNull() & F.col("active") & F.col("price").isNotNull())
+    monthly = base.groupBy("host_id", "month").agg(
+        F.sum("price").alias("p_sum"), F.count(F.lit(1)).alias("p_n"),
+        F.sum("availability_30").alias("a_sum"), F.count("availability_30").alias("a_n"))
+    m = monthly.withColumnRenamed("host_id", "_h")
+    cond = ((F.col("host_id") == F.col("_h"))
+            & (F.col("month") >= F.add_months("gained_month", -window_months))
+            & (F.col("month") < F.add_months("gained_month", window_months)))
+    joined = gains.join(m, cond, "left")
+    before = F.col("month") < F.col("gained_month")
+    after = F.col("month") >= F.col("gained_month")
+    out = joined.groupBy("host_id", "gained_month").agg(
+        F.sum(F.when(before, F.col("p_sum"))).alias("pb"), F.sum(F.when(before, F.col("p_n"))).alias("nb"),
+        F.sum(F.when(after, F.col("p_sum"))).alias("pa"), F.sum(F.when(after, F.col("p_n"))).alias("na"),
+        F.sum(F.when(before, F.col("a_sum"))).alias("ab"), F.sum(F.when(before, F.col("a_n"))).alias("anb"),
+        F.sum(F.when(after, F.col("a_sum"))).alias("aa"), F.sum(F.when(after, F.col("a_n"))).alias("ana"))
+    price_before = _ratio(F.col("pb"), F.col("nb"))
+    price_after = _ratio(F.col("pa"), F.col("na"))
+    return out.select(
+        "host_id", "gained_month", price_before.alias("price_before"), price_after.alias("price_after"),
+        _ratio(F.col("ab"), F.col("anb")).alias("availability_before"),
+        _ratio(F.col("aa"), F.col("ana")).alias("availability_after"),
+        F.when(price_before != 0, F.lit(100.0) * (price_after - price_before) / price_before).alias("price_change_pct"))
