@@ -127,3 +127,14 @@ def test_streams_restart_without_duplicates(spark, sf0001, name):
     first = normalise(map(tuple, read(spark, f"{run}/state").collect()))
     start(spark, sf0001, f"{run}/state", f"{run}/checkpoint")
     assert normalise(map(tuple, read(spark, f"{run}/state").collect())) == first
+
+
+def test_host_change_log_compaction_keeps_current_hosts(spark, sf0001):
+    from staylake.sources.tables import new_run_dir
+    from staylake.streaming import listings as streams
+
+    run = new_run_dir(spark, "test_compaction")
+    streams.host_latest_stream(spark, sf0001, f"{run}/state", f"{run}/checkpoint")
+    before = normalise(map(tuple, streams.current_hosts(spark, f"{run}/state").collect()))
+    streams.compact_hosts(spark, f"{run}/state")
+    assert normalise(map(tuple, streams.current_hosts(spark, f"{run}/state").collect())) == before
