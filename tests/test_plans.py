@@ -45,3 +45,15 @@ def test_key_filter_reaches_the_scan(spark, sf0001):
 
     df = jobs._listings(spark, sf0001).where(F.col("listing_id") == 1)
     assert "PushedFilters: [IsNotNull(listing_id), EqualTo(listing_id,1)]" in plan_text(df)
+
+
+WINDOWED_JOBS = [
+    "mart_listing_neighbourhood", "mart_property_type", "listing_churn_monthly", "listing_lifetime",
+    "price_change_events", "host_history_by_scrape_date", "listing_history_by_scrape_date", "superhost_transitions",
+]
+
+
+@pytest.mark.parametrize("name", WINDOWED_JOBS)
+def test_windows_are_partitioned(spark, sf0001, name):
+    text = plan_text(getattr(jobs, name)(spark, sf0001))
+    assert "Window" in text and "SinglePartition" not in text, name
