@@ -1,10 +1,11 @@
-"""Connected components over a bipartite relation, by min-label propagation.
+"""Connected components of large graphs held as edge tables.
 
-Nodes (say hosts) are linked through shared items (say listings). Each round
-gives every item the least label of its nodes and every node the least label
-of its items; rounds repeat until no label changes. Each round is two joins and
-two aggregations over the edge table, and its labels are checkpointed to the
-shared checkpoint folder so the lineage stays short however many rounds run.
+Every node takes its least smaller neighbour as parent, the parent chains are
+then followed to their ends in doubling steps (each step halves what is left of
+a chain), and the edges between the groups so found go through the same again.
+The number of jobs therefore grows with the logarithm of the longest chain, not
+with its length. Every step's result is checkpointed to the shared checkpoint
+folder, so lineage stays short and a lost executor costs one step at most.
 """
 
 from __future__ import annotations
@@ -15,29 +16,48 @@ from pyspark.sql import functions as F
 from staylake.sources.tables import ensure_checkpoint_dir
 
 
+def _chain_ends(parents: DataFrame) -> DataFrame:
+    """(node, parent) with every parent replaced by the end of its chain."""
+    while True:
+        above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
+        step = parents.join(above, "parent", "left").select(
+            "node", F.coalesce("above", "parent").alias("parent"), F.col("above").isNotNull().alias("moved")).checkpoint()
+        parents = step.select("node", "parent")
+        if step.where("moved").isEmpty():
+            return parents
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, component) for every node of an edge between two different nodes; the
+    component is the least node that can be reached. Edges with a NULL end are left out."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    ends = F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
+    links = edges.where(F.col(left) != F.col(right)).select(*ends).distinct().checkpoint()
+    nodes = links.select(F.explode(F.array("high", "low")).alias("node")).distinct()
+    labels = nodes.withColumn("component", F.col("node"))
+    while not links.isEmpty():
+        parents = _chain_ends(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent")))
+        labels = labels.join(parents.toDF("component", "_to"), "component", "left").select(
+            "node", F.coalesce("_to", "component").alias("component")).checkpoint()
+        for end in ("high", "low"):
+            links = links.join(parents.toDF(end, "_to"), end, "left").withColumn(
+                end, F.coalesce("_to", end)).drop("_to")
+        links = links.where("high != low").select(
+            F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low")).distinct().checkpoint()
+    return labels
+
+
 def bipartite_components(edges: DataFrame, node: str, item: str, nodes: DataFrame | None = None) -> DataFrame:
-    """(node, component) for every node in ``edges``; the component is the
-    least node id reachable through shared items.
+    """(node, component) for nodes linked through shared items; the component is the
+    least node id reachable. ``nodes`` may add nodes that have no items.
 
-    Only items held by two or more nodes can link anything, so propagation
-    runs on those edges alone; every other node is its own component.
+    Each item links its nodes to its least one, so an item shared by very many
+    nodes gives one edge per node.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     pairs = edges.where(F.col(node).isNotNull() & F.col(item).isNotNull()).select(node, item).distinct()
-    shared_items = pairs.groupBy(item).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(item)
-    links = pairs.join(shared_items, item, "left_semi").checkpoint()
-    labels = links.select(node).distinct().withColumn("component", F.col(node)).checkpoint()
-    while True:
-        item_label = links.join(labels, node).groupBy(item).agg(F.min("component").alias("_l"))
-        new = links.join(item_label, item).groupBy(node).agg(F.min("_l").alias("component")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("component", "_old"), node).where(
-            F.col("component") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    if nodes is None:
-        nodes = pairs.select(node)
-    nodes = nodes.select(node).where(F.col(node).isNotNull()).distinct()
+    least = pairs.groupBy(item).agg(F.min(node).alias("_least"), F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    labels = connected_components(pairs.join(least, item), node, "_least").withColumnRenamed("node", node)
+    nodes = (pairs if nodes is None else nodes).select(node).where(F.col(node).isNotNull()).distinct()
     return nodes.join(labels, node, "left").select(node, F.coalesce("component", F.col(node)).alias("component"))
 
 
