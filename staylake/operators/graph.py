@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     ensure_checkpoint_dir(edges.sparkSession)
     ends = F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
     links = edges.where(F.col(left) != F.col(right)).select(*ends).distinct().checkpoint()
-    nodes = links.select(F.explode(F.array("high", "low")).alias("node")).distinct()
+    nodes = links.select(F.col("high").alias("node")).union(links.select("low")).distinct()
     labels = nodes.withColumn("component", F.col("node"))
     while not links.isEmpty():
         parents = _chain_ends(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent")))
