@@ -9,11 +9,11 @@ registers that agree by accident) drops the hopeless ones, and the full shingle
 sets decide.
 
 Work stays bounded for any group of copies: equal sets are one class; every
-class is first compared with the least class of each of its bands, which joins
-large groups into one component; only classes of different components that
+class is first compared with one leader in each of its bands, the class that meets
+most others, which joins large groups into one component; only classes of different components that
 share a band are then compared with each other, in blocks. Every such pair is
-compared, so no cap loses a link. With the defaults, a pair at the threshold
-misses all bands with a chance below one in ten million.
+compared, so no cap loses a link. A pair just at a threshold of 80 percent misses
+all bands with a chance of about one in 70,000, at 85 percent one in 10 million.
 """
 
 from __future__ import annotations
@@ -30,7 +30,9 @@ from staylake.operators.graph import connected_components
 from staylake.sources.tables import ensure_checkpoint_dir
 
 REGISTERS = 512
-BANDS, ROWS = 32, 4
+BANDS, ROWS = 28, 5
+BAND_BITS = 5  # the last bits of a band's key tell which band it is
+MOST_ROUNDS = 4096
 MANTISSA_BITS = 10
 # Accidental agreement of two registers over sets of like size, times 2^mantissa bits.
 COLLISION = 0.1699
@@ -42,33 +44,51 @@ _VALUE = np.uint64((1 << 48) - 1)
 _EMPTY = np.uint64((1 << 64) - 1)
 
 
+_ODD = mix(np.arange(1, MOST_ROUNDS + 1, dtype=np.uint64)) | np.uint64(1)
+_TO_BUCKET = np.uint64(64 - REGISTERS.bit_length() + 1)
+_BUCKET_BITS = np.uint64(REGISTERS.bit_length() - 1)
+
+
 def shingles(words: np.ndarray, length: int) -> np.ndarray:
     """The set of word shingles of one text (sorted hashes); a text with fewer words
     is one shingle as a whole, a text without words has none."""
-    if 0 < len(words) < length:
-        return sequences(words, len(words))
-    return np.unique(sequences(words, length))
+    found = sequences(words, min(length, len(words))) if len(words) else words
+    found.sort()
+    return found[np.append(True, found[1:] != found[:-1])] if len(found) else found
+
+
+def least_hashes(items: np.ndarray) -> np.ndarray:
+    """The least hash in each register's bucket for a set of hashes. Items are dealt to
+    buckets again, round by round, until each bucket has some, so small sets fill all
+    registers too; hashes of later rounds count as larger."""
+    least, at, size = np.full(REGISTERS, _EMPTY), 0, len(items)
+    step = max(1, 4 * REGISTERS // size)
+    while at < MOST_ROUNDS and (at * size < 3 * REGISTERS or least.max() == _EMPTY):
+        factors = _ODD[at:at + step]
+        hashes = (items[None, :] * factors[:, None]).ravel()
+        values = (hashes << _BUCKET_BITS) >> np.uint64(16)
+        values |= np.repeat(np.arange(at, at + len(factors), dtype=np.uint64) << np.uint64(48), size)
+        np.minimum.at(least, (hashes >> _TO_BUCKET).astype(np.intp), values)
+        at += step
+    return least
 
 
 def registers(items: np.ndarray) -> np.ndarray:
-    """The sketch of a set of hashes. Items are dealt to buckets again, round by
-    round, until each bucket has some, so small sets fill all registers too."""
-    least, done = np.full(REGISTERS, _EMPTY), 0
-    for until in (1, 4, 16):
-        rounds = np.arange(done, until, dtype=np.uint64)
-        hashes = mix(items[None, :] ^ mix(rounds + np.uint64(1))[:, None])
-        values = (hashes >> np.uint64(10)) & _VALUE | rounds[:, None] << np.uint64(48)
-        np.minimum.at(least, (hashes & np.uint64(REGISTERS - 1)).astype(np.int64).ravel(), values.ravel())
-        done = until
-        if least.max() != _EMPTY:
-            break
-    for k in np.flatnonzero(least == _EMPTY).tolist():
-        least[k] = (mix(items ^ np.uint64(mix(np.array([k + 1000], np.uint64))[0])) >> np.uint64(16)).min()
-    part, power = np.frexp(((least & _VALUE) + np.uint64(1)).astype(np.float64))
+    """The sketch of a set of hashes: leading zeros and mantissa of each least hash."""
+    part, power = np.frexp(((least_hashes(items) & _VALUE) + np.uint64(1)).astype(np.float64))
     zeros = np.clip(49 - power, 0, 63)
     return (zeros << MANTISSA_BITS | ((2 * part - 1) * (1 << MANTISSA_BITS)).astype(np.int64)).astype(np.uint16)
 
 
+def band_keys(sketch: np.ndarray) -> np.ndarray:
+    """One key per band, equal where all registers of the band are."""
+    rows = sketch[:BANDS * ROWS].reshape(BANDS, ROWS).astype(np.uint64) + np.uint64(1)
+    keys = np.zeros(BANDS, np.uint64)
+    for k in range(ROWS):
+        keys = mix(keys + rows[:, k])
+    return (keys >> np.uint64(BAND_BITS) << np.uint64(BAND_BITS) | np.arange(BANDS, dtype=np.uint64)).astype(np.int64)
+
+
 def estimate(equal: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """Jaccard estimates from the share of equal registers, less the accidental ones."""
     balance = 4 * size_a * size_b / (size_a + size_b) ** 2
@@ -81,38 +101,40 @@ def _floor(percent: int) -> float:
     return share - SLACK * (share * (1 - share) / REGISTERS) ** 0.5
 
 
-def _sketches(texts: DataFrame, length: int) -> DataFrame:
-    """(doc_id, node, n_shingles, sketch); ``node`` names the shingle set."""
+def _named(texts: DataFrame, length: int) -> DataFrame:
+    """(doc_id, node, n_shingles, keys); ``node`` names the shingle set, ``keys`` its bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, sketches = [], [], []
+            nodes, sizes, keys = [], [], []
             for words in by_text(*word_hashes(batch.column(1))):
                 items = shingles(words, length)
                 sizes.append(len(items))
-                mixed = mix(items)
-                nodes.append(int((mixed.sum() ^ mix(mixed).sum()).astype(np.int64)) if len(items) else None)
-                sketches.append(registers(items).tobytes() if len(items) else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                                              pa.array(sketches, pa.binary())],
-                                             ["doc_id", "node", "n_shingles", "sketch"])
+                nodes.append(int(mix(mix(items).sum(keepdims=True) ^ np.uint64(len(items)))[0].astype(np.int64)) if len(items) else None)
+                keys.append(band_keys(registers(items)) if len(items) else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "node", "n_shingles", "keys"])
 
-    return texts.mapInArrow(run, "doc_id bigint, node bigint, n_shingles bigint, sketch binary")
+    return texts.mapInArrow(run, "doc_id bigint, node bigint, n_shingles bigint, keys array<bigint>")
 
 
 def _sets(texts: DataFrame, length: int) -> DataFrame:
-    """(doc_id, items): full shingle sets."""
+    """(node, n_shingles, sketch, items) with the full shingle sets, from (node, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                sets = [shingles(w, length).astype(np.int64) for w in by_text(*word_hashes(part.column(1)))]
-                ends = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
+                sets = [shingles(w, length) for w in by_text(*word_hashes(part.column(1)))]
+                sizes = [*map(len, sets)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sets)))], ["doc_id", "items"])
+                    [part.column(0), pa.array(sizes, pa.int64()), pa.array([registers(x).tobytes() for x in sets], pa.binary()),
+                     pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()),
+                                              pa.array(np.concatenate(sets).astype(np.int64)))],
+                    ["node", "n_shingles", "sketch", "items"])
 
-    return texts.mapInArrow(run, "doc_id bigint, items array<bigint>")
+    return texts.mapInArrow(run, "node bigint, n_shingles bigint, sketch binary, items array<bigint>")
 
 
 def _matrix(sketches: pa.Array) -> np.ndarray:
@@ -145,6 +167,26 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b")
 
 
+def _with_leaders(members: DataFrame) -> DataFrame:
+    """Adds to each (key, node) the key's leader: of its classes, the one that shares bands
+    with most others. In a group of edited copies that is the text they were made from."""
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    meets = members.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("meets"))
+    first = members.join(meets, "node").groupBy("key").agg(F.max_by("node", F.struct("meets", "node")).alias("first"))
+    return members.join(first, "key")
+
+
+def _merged(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, component) of ``parts`` after joining components by further links."""
+    own = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().join(parts, "node", "left_anti")
+    parts = parts.union(own.select("node", F.col("node").alias("component")))
+    for k in "ab":
+        links = links.join(parts.toDF(k, f"part_{k}"), k)
+    joined = connected_components(links.select("part_a", "part_b").distinct(), "part_a", "part_b")
+    return parts.join(joined.toDF("component", "_to"), "component", "left").select(
+        "node", F.coalesce("_to", "component").alias("component"))
+
+
 def _cells(members: DataFrame) -> DataFrame:
     """Deals each band's classes into blocks and pairs the blocks.
 
@@ -152,13 +194,13 @@ def _cells(members: DataFrame) -> DataFrame:
     everything; classes at home only meet those outside. Returns one row per pair of
     blocks, with at most about two blocks of classes.
     """
-    counts = members.groupBy("band", "key", "component").agg(F.count(F.lit(1)).alias("n"))
-    homes = counts.groupBy("band", "key").agg(
+    counts = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    homes = counts.groupBy("key").agg(
         F.max(F.struct("n", "component")).alias("home"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts")).where(
-        "parts > 1").select("band", "key", F.col("home.component").alias("home"),
+        "parts > 1").select("key", F.col("home.component").alias("home"),
                             F.ceil(F.col("home.n") / BLOCK).cast("int").alias("at_home"),
                             F.ceil((F.col("n") - F.col("home.n")) / BLOCK).cast("int").alias("outside"))
-    rows = members.join(homes, ["band", "key"]).withColumn("is_home", F.col("component") == F.col("home")).withColumn(
+    rows = members.join(homes, "key").withColumn("is_home", F.col("component") == F.col("home")).withColumn(
         "own", F.pmod(F.xxhash64("node"), F.when(F.col("is_home"), F.col("at_home")).otherwise(F.col("outside"))).cast("int"))
     # Block pairs are (i, j): i outside; j outside from i on, or home as outside + home block.
     as_right = F.transform(F.sequence(F.lit(0), F.when(F.col("is_home"), F.col("outside") - 1).otherwise(F.col("own"))),
@@ -166,9 +208,9 @@ def _cells(members: DataFrame) -> DataFrame:
                                               .otherwise(F.col("own")).alias("j"), F.lit(False).alias("left")))
     as_left = F.transform(F.sequence(F.col("own"), F.col("outside") + F.col("at_home") - 1),
                           lambda j: F.struct(F.col("own").alias("i"), j.alias("j"), F.lit(True).alias("left")))
-    dealt = rows.select("band", "key", "node", "component", F.explode(
+    dealt = rows.select("key", "node", "component", F.explode(
         F.when(F.col("is_home"), as_right).otherwise(F.concat(as_left, as_right))).alias("cell"))
-    return dealt.select("band", "key", "cell.i", "cell.j", "cell.left", "node", "component")
+    return dealt.select("key", "cell.i", "cell.j", "cell.left", "node", "component")
 
 
 def _across(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -179,7 +221,7 @@ def _across(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for k in range(len(batch)):
-                band, cell = batch.column(0)[k].as_py(), batch.column(1)[k].values
+                band, cell = batch.column(0)[k].as_py() & (1 << BAND_BITS) - 1, batch.column(1)[k].values
                 nodes, parts, left, sizes = (np.asarray(cell.field(f)) for f in ("node", "component", "left", "n_shingles"))
                 table = _matrix(cell.field("sketch"))
                 rows, columns = np.flatnonzero(left), np.flatnonzero(~left)
@@ -201,9 +243,9 @@ def _across(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
     rows = _cells(members).join(classes.select("node", "n_shingles", "sketch"), "node")
-    cells = rows.groupBy("band", "key", "i", "j").agg(
+    cells = rows.groupBy("key", "i", "j").agg(
         F.collect_list(F.struct("node", "component", "left", "n_shingles", "sketch")).alias("cell"))
-    return cells.select("band", "cell").mapInArrow(run, "a bigint, b bigint").distinct()
+    return cells.select("key", "cell").mapInArrow(run, "a bigint, b bigint").distinct()
 
 
 def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5,
@@ -214,34 +256,29 @@ def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text_column:
     Returns per row with an id: ``doc_id``, ``n_shingles``, ``component_id`` (the least
     id reachable over links) and ``kept`` (whether that is the row's own id). Null
     texts and texts without words have no shingles and are linked with nothing; rows
-    with a null id are left out; rows that share an id share a group only if their
-    texts are linked. Shingle sets are compared by 64-bit hashes.
+    with a null id are left out; of rows that share an id but not a text, some may stay
+    unlinked. Shingle sets are compared by 64-bit hashes.
     """
     ensure_checkpoint_dir(df.sparkSession)
     texts = df.where(df[id_column].isNotNull()).select(df[id_column].cast("bigint").alias("doc_id"),
                                                        df[text_column].alias("text"))
-    documents = _sketches(texts, shingle_words).checkpoint()
+    documents = _named(texts, shingle_words).checkpoint()
     groups = documents.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    classes = documents.join(groups, ["node", "doc_id"]).dropDuplicates(["node"])
 
-    width = ROWS * 2
-    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.struct(
-        b.alias("band"), F.xxhash64(b, F.col("sketch").substr(b * width + 1, F.lit(width))).alias("key")))
-    dealt = classes.select("node", F.explode(bands).alias("band")).select("node", "band.band", "band.key")
-    shared = dealt.groupBy("band", "key").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = dealt.join(shared.drop("n"), ["band", "key"]).checkpoint()
+    dealt = documents.select("node", F.explode("keys").alias("key"))
+    shared = dealt.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    members = _with_leaders(dealt.join(shared.select("key"), "key").distinct().checkpoint()).checkpoint()
 
     wanted = members.select("node").distinct().join(groups, "node")
-    sets = _sets(texts.join(wanted.select("doc_id"), "doc_id", "left_semi"), shingle_words)
-    sets = wanted.join(sets, "doc_id").select("node", "items").dropDuplicates(["node"]).checkpoint()
+    own = texts.join(wanted, "doc_id").select("node", "text", "doc_id").dropDuplicates(["doc_id"])
+    classes = _sets(own.select("node", "text"), shingle_words).checkpoint()
     pairs = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = _linked(_promising(pairs, classes, percent), sets, percent).checkpoint()
+    links = _linked(_promising(pairs, classes, percent), classes, percent).checkpoint()
     parts = connected_components(links, "a", "b")
-    placed = members.join(parts, "node", "left").select(
-        "band", "key", "node", F.coalesce("component", "node").alias("component")).checkpoint()
-    more = _linked(_across(placed, classes, percent), sets, percent).checkpoint()
-    if not more.isEmpty():
-        parts = connected_components(links.union(more), "a", "b")
+    placed = members.where("node != first").join(parts, "node", "left").select(
+        "key", "node", F.coalesce("component", "node").alias("component"))
+    more = _linked(_across(placed, classes, percent), classes, percent).checkpoint()
+    parts = _merged(parts, more).checkpoint()
 
     least = parts.join(groups, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     joined = parts.join(least, "component").select("node", "component_id")
