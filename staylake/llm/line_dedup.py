@@ -41,11 +41,14 @@ def _lines(texts: DataFrame, rarity: Column, least_words: int) -> DataFrame:
     """One row per line of enough different words: its place and its words, rarest first,
     as numbers that sort by rarity class, then hash."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    named = lines.select("doc_id", "line_no", F.transform(_words(F.col("line")), lambda w: F.xxhash64(w)).alias("hashes"))
-    ranked = F.transform("hashes", lambda h: F.shiftleft(F.get(rarity, F.pmod(h, F.lit(BUCKETS)).cast("int")).cast("bigint"), HASH_BITS)
-                         .bitwiseOR(F.shiftrightunsigned(h, 64 - HASH_BITS)))
-    return named.where(F.size("hashes") >= least_words).select(
-        "doc_id", "line_no", F.sort_array(F.array_distinct(ranked)).alias("words")).where(F.size("words") >= least_words)
+
+    def ranked(word: Column) -> Column:
+        name = F.xxhash64(word)
+        return F.shiftleft(F.get(rarity, F.pmod(name, F.lit(BUCKETS)).cast("int")).cast("bigint"), HASH_BITS).bitwiseOR(
+            F.shiftrightunsigned(name, 64 - HASH_BITS))
+
+    words = F.array_sort(F.array_distinct(F.transform(_words(F.col("line")), ranked)))
+    return lines.select("doc_id", "line_no", words.alias("words")).where(F.size("words") >= least_words)
 
 
 def later_matches(texts: DataFrame, percent: int = 80, least_words: int = 5) -> DataFrame:
@@ -54,23 +57,29 @@ def later_matches(texts: DataFrame, percent: int = 80, least_words: int = 5) ->
     ``texts`` has doc_id and text. Lines match if ``100 * common words >= percent * all words``
     of both as sets. Earlier means a smaller (doc_id, line_no).
     """
-    lines = _lines(texts, _rarity(texts), least_words)
-    # Equal lines are one from here on, at the place of the first.
-    one = lines.groupBy(F.xxhash64("words").alias("line")).agg(
-        F.min(F.struct("doc_id", "line_no", "words")).alias("first")).select(
-        "line", "first.doc_id", "first.line_no", "first.words").checkpoint()
+    rarity = _rarity(texts)
+    lines = _lines(texts, rarity, least_words)
     size = F.size("words")
-    prefix = size - F.ceil(size * percent / 100).cast("int") + 1
-    entries = one.select("line", size.cast("short").alias("n"), F.posexplode(F.slice("words", 1, prefix)).alias("at", "word"))
+    prefix = F.slice("words", 1, size - F.ceil(size * percent / 100).cast("int") + 1)
+    # Equal lines are one from here on, at the place of the first.
+    one = lines.select(F.xxhash64("words").alias("line"), F.struct("doc_id", "line_no", size.alias("n"), prefix.alias("prefix")).alias("at")
+                       ).groupBy("line").agg(F.min("at").alias("first")).select("line", "first.*").checkpoint()
+    entries = one.select("line", F.col("n").cast("short").alias("n"), F.posexplode("prefix").alias("at", "word"))
     a, b = (entries.select(*(F.col(c).alias(f"{c}_{side}") for c in ("line", "n", "at")), "word") for side in "ab")
-    most = 1 + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) - 1
+    most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))  # words that can still be common
     pairs = a.join(b, "word").where(
         (F.col("line_a") < F.col("line_b"))
         & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        & (most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)).select("line_a", "line_b").distinct()
+        & (most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)).select("line_a", "line_b").distinct().checkpoint()
+
+    # The full lines of the candidates, from the documents that hold them.
+    places = one.select("line", "doc_id", "line_no").join(
+        pairs.select(F.col("line_a").alias("line")).union(pairs.select("line_b")).distinct(), "line").checkpoint()
+    holders = texts.join(places.select("doc_id").distinct(), "doc_id", "left_semi")
+    full = _lines(holders, rarity, least_words).join(places, ["doc_id", "line_no"]).dropDuplicates(["line"]).checkpoint()
     for side in "ab":
-        pairs = pairs.join(one.select(F.col("line").alias(f"line_{side}"), F.col("words").alias(f"words_{side}"),
-                                      F.struct("doc_id", "line_no").alias(f"place_{side}")), f"line_{side}")
+        pairs = pairs.join(full.select(F.col("line").alias(f"line_{side}"), F.col("words").alias(f"words_{side}"),
+                                       F.struct("doc_id", "line_no").alias(f"place_{side}")), f"line_{side}")
     common, total = F.size(F.array_intersect("words_a", "words_b")), F.size("words_a") + F.size("words_b")
     later = pairs.where(common * (100 + percent) >= total * percent).select(
         F.when(F.col("place_a") < F.col("place_b"), F.col("line_b")).otherwise(F.col("line_a")).alias("line")).distinct()
