@@ -31,7 +31,7 @@ from staylake.llm.hashing import SpanHash
 # Characters handled at a time, and words whose encodings are remembered: both
 # bound a task's memory whatever the corpus.
 SLICE_CHARS = 1_000_000
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 600_000
 KNOWN_PAIRS = 400_000
 
 LETTER, NUMBER, SPACE, OTHER, END = 0, 1, 2, 3, 4

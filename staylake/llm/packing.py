@@ -46,6 +46,13 @@ def _encoded(df: DataFrame, vocabulary: str, end_id: int, kind: str) -> DataFram
     return df.select(df["doc_id"].cast("bigint").alias("doc_id"), df["text"]).mapInArrow(run, "doc_id bigint, tokens binary")
 
 
+def term_counts(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different token ids of a document, ascending, and how often each occurs."""
+    ordered = np.sort(tokens)
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    return ordered[first].astype(np.int64), np.diff(first, append=len(ordered))
+
+
 def _document_frequencies(encoded: DataFrame, kind: str) -> DataFrame:
     """(token, documents, tokens): in how many documents each token id occurs; the row
     of token -1 counts all documents and all tokens."""
@@ -55,10 +62,10 @@ def _document_frequencies(encoded: DataFrame, kind: str) -> DataFrame:
         for batch in batches:
             for tokens in batch.column(0):
                 own = np.frombuffer(tokens.as_py(), kind)
-                own_found = np.bincount(own)
-                if len(own_found) > len(found):
-                    found = np.pad(found, (0, len(own_found) - len(found)))
-                found[:len(own_found)] += own_found > 0
+                terms, _ = term_counts(own)
+                if terms[-1] >= len(found):
+                    found = np.pad(found, (0, int(terms[-1]) + 1))
+                found[terms] += 1
                 documents, total = documents + 1, total + len(own)
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(found[used], documents)),
@@ -77,9 +84,7 @@ class LexicalIndex:
         terms, numbers, weights = [], [], []
         self.queries = []
         for k, tokens in enumerate(documents):
-            counts = np.bincount(tokens)
-            own = np.flatnonzero(counts)
-            often = counts[own]
+            own, often = term_counts(tokens)
             norm = packing.k1 * (1 - packing.b + packing.b * len(tokens) / mean_tokens)
             weight = idf[own] * often * (packing.k1 + 1) / (often + norm)
             terms.append(own)
