@@ -37,12 +37,15 @@ def latest_per_key(
     ``order`` holds column names or SQL expressions, such as
     ``scraped_date IS NULL`` to make a missing date count as newest. The
     result keeps the input's columns and order; ``count_as`` adds the number
-    of input rows of the key. The expressions are built as SQL text so a wide
-    row costs one call into the JVM rather than one per field.
+    of input rows of the key. Each column travels once, in its place in the
+    ordering. The expressions are built as SQL text so a wide row costs one
+    call into the JVM rather than one per field.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    fields = [f"{sql_term(o)} AS _o{i}" for i, o in enumerate(order)] + [f"{quote(c)} AS {quote(c)}" for c in rest]
+    order = list(dict.fromkeys(order))
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    fields = [f"{sql_term(o)} AS {quote(o) if o in df.columns else f'_o{i}'}" for i, o in enumerate(order)]
+    fields += [f"{quote(c)} AS {quote(c)}" for c in rest]
     aggs = [F.expr(f"max(struct({', '.join(fields)}))").alias("_latest")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
