@@ -37,10 +37,9 @@ def _rarity(texts: DataFrame) -> Column:
     return F.split(F.lit(",".join(classes)), ",").cast("array<int>")
 
 
-def _lines(texts: DataFrame, rarity: Column, least_words: int) -> DataFrame:
-    """One row per line of enough different words: its place and its words, rarest first,
-    as numbers that sort by rarity class, then hash."""
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+def _with_words(lines: DataFrame, rarity: Column, least_words: int) -> DataFrame:
+    """``lines`` with enough different words, and in place of ``line`` its ``words``, rarest
+    first, as numbers that sort by rarity class, then hash."""
 
     def ranked(word: Column) -> Column:
         name = F.xxhash64(word)
@@ -48,7 +47,7 @@ def _lines(texts: DataFrame, rarity: Column, least_words: int) -> DataFrame:
             F.shiftrightunsigned(name, 64 - HASH_BITS))
 
     words = F.array_sort(F.array_distinct(F.transform(_words(F.col("line")), ranked)))
-    return lines.select("doc_id", "line_no", words.alias("words")).where(F.size("words") >= least_words)
+    return lines.withColumn("words", words).drop("line").where(F.size("words") >= least_words)
 
 
 def later_matches(texts: DataFrame, percent: int = 80, least_words: int = 5) -> DataFrame:
@@ -58,7 +57,8 @@ def later_matches(texts: DataFrame, percent: int = 80, least_words: int = 5) ->
     of both as sets. Earlier means a smaller (doc_id, line_no).
     """
     rarity = _rarity(texts)
-    lines = _lines(texts, rarity, least_words)
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = _with_words(lines, rarity, least_words)
     size = F.size("words")
     prefix = F.slice("words", 1, size - F.ceil(size * percent / 100).cast("int") + 1)
     # Equal lines are one from here on, at the place of the first.
@@ -74,9 +74,14 @@ def later_matches(texts: DataFrame, percent: int = 80, least_words: int = 5) ->
 
     # The full lines of the candidates, from the documents that hold them.
     places = one.select("line", "doc_id", "line_no").join(
-        pairs.select(F.col("line_a").alias("line")).union(pairs.select("line_b")).distinct(), "line").checkpoint()
-    holders = texts.join(places.select("doc_id").distinct(), "doc_id", "left_semi")
-    full = _lines(holders, rarity, least_words).join(places, ["doc_id", "line_no"]).dropDuplicates(["line"]).checkpoint()
+        pairs.select(F.col("line_a").alias("line")).union(pairs.select("line_b")).distinct(), "line")
+    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("line", "line_no")).alias("wanted"))
+    found = texts.join(wanted, "doc_id").select("doc_id", "wanted", F.split("text", "\n").alias("lines")).select(
+        "doc_id", F.explode(F.transform("wanted", lambda at: F.struct(
+            at["line"].alias("id"), at["line_no"].alias("line_no"), F.get("lines", at["line_no"]).alias("line")))).alias("at"))
+    full = _with_words(found.select("doc_id", F.col("at.id").alias("id"), "at.line_no", "at.line"), rarity, least_words)
+    # Of rows that share an id, the one whose line it is.
+    full = full.where(F.xxhash64("words") == F.col("id")).withColumnRenamed("id", "line").dropDuplicates(["line"]).checkpoint()
     for side in "ab":
         pairs = pairs.join(full.select(F.col("line").alias(f"line_{side}"), F.col("words").alias(f"words_{side}"),
                                        F.struct("doc_id", "line_no").alias(f"place_{side}")), f"line_{side}")
