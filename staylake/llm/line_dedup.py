@@ -3,92 +3,126 @@
 Lines are sets of words, compared by an exact similarity join. The words of each
 line are ordered by rarity. Two lines that are similar enough share a word among
 the first few of both (prefix filter), have like sizes (length filter), and
-enough words after the shared one (positional filter). Only such pairs are
-compared in full. All of it is DataFrame functions.
+enough words from the shared one on (positional filter). A bit per class of words
+tells most other pairs apart. Only what is left is compared word by word. All of
+it is DataFrame functions.
+
+Large groups of near copies would make a pair of any two lines. So each line is first
+compared with the earliest line that has one of its rare words, and only lines
+without a match there are compared with all.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.sources.tables import ensure_checkpoint_dir
+from staylake.sources.tables import new_run_dir, write_parquet
 
 GAP = r"[\x20\x09-\x0D]+"
 # Words are counted in so many buckets to tell rare from frequent ones.
-BUCKETS = 1 << 14
-HASH_BITS = 56
+BUCKET_BITS = 18
+PLACE = ("doc_id", "text_id", "line_no")
 
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), GAP), "")
 
 
-def _rarity(texts: DataFrame) -> Column:
-    """An array with a class from 0 (rare) to 127 for each bucket of words, from counts
-    over the whole corpus. Its size is fixed, and it becomes part of the plan."""
-    bucket = F.pmod(F.xxhash64("word"), F.lit(BUCKETS))
-    counts = texts.select(F.explode(_words(F.col("text"))).alias("word")).groupBy(bucket.alias("bucket")).count()
-    classes = ["0"] * BUCKETS
-    for r in counts.collect():
-        classes[r["bucket"]] = str(min(127, int(4 * math.log2(r["count"] + 1))))
-    return F.split(F.lit(",".join(classes)), ",").cast("array<int>")
+def _bucket(word: Column) -> Column:
+    return F.shiftrightunsigned(word, 64 - BUCKET_BITS).cast("int")
+
 
+def _rarity(texts: DataFrame) -> bytearray:
+    """A class from 0 (rare) to 127 for each bucket of words, from counts over the whole
+    corpus. Its size is fixed, and it becomes part of the plan."""
+    words = texts.select(F.explode(F.split(F.lower("text"), GAP)).alias("word"))
+    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count()
+    found = counts.select("bucket", F.least(F.lit(127), F.floor(4 * F.log2("count"))).cast("int").alias("class")).toArrow()
+    classes = bytearray(1 << BUCKET_BITS)
+    for bucket, rarity in zip(found["bucket"].to_pylist(), found["class"].to_pylist()):
+        classes[bucket] = rarity
+    return classes
 
-def _with_words(lines: DataFrame, rarity: Column, least_words: int) -> DataFrame:
-    """``lines`` with enough different words, and in place of ``line`` its ``words``, rarest
-    first, as numbers that sort by rarity class, then hash."""
 
-    def ranked(word: Column) -> Column:
-        name = F.xxhash64(word)
-        return F.shiftleft(F.get(rarity, F.pmod(name, F.lit(BUCKETS)).cast("int")).cast("bigint"), HASH_BITS).bitwiseOR(
-            F.shiftrightunsigned(name, 64 - HASH_BITS))
+def _line_sets(texts: DataFrame, percent: int) -> DataFrame:
+    """A row for each line: its place, an id of its set of words, their number n, the rarest
+    ones, and for 64 classes of words whether the line has an odd number of them."""
+    classes = F.lit(_rarity(texts))
 
-    words = F.array_sort(F.array_distinct(F.transform(_words(F.col("line")), ranked)))
-    return lines.withColumn("words", words).drop("line").where(F.size("words") >= least_words)
+    def ranked(word: Column) -> Column:  # rarity class first, then the hash without its last eight bits
+        rarity = F.ascii(F.substring(classes, _bucket(word) + 1, F.lit(1)).cast("string"))
+        return F.shiftleft(rarity.cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(word, 8))
 
+    lines = texts.select("doc_id", "text_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
+    lines = lines.select(*PLACE, F.sort_array(F.transform(hashes, ranked)).alias("words"))
+    n = F.size("words")
+    odd = F.aggregate("words", F.lit(0).cast("bigint"), lambda bits, word: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), word.bitwiseAND(F.lit(63)).cast("int"))))
+    return lines.select(*PLACE, F.xxhash64("words").alias("line"), n.alias("n"), odd.alias("odd"),
+                        F.slice("words", 1, n - F.ceil(n * percent / 100).cast("int") + 1).alias("prefix"))
 
-def later_matches(texts: DataFrame, percent: int = 80, least_words: int = 5) -> DataFrame:
-    """(doc_id, line_no) of the first of each set of equal lines that no earlier line matches.
 
-    ``texts`` has doc_id and text. Lines match if ``100 * common words >= percent * all words``
-    of both as sets. Earlier means a smaller (doc_id, line_no).
+def repeated_lines(texts: DataFrame, percent: int = 80, least_words: int = 5) -> DataFrame:
+    """The places (doc_id, text_id, line_no) of all lines that match an earlier line.
+
+    ``texts`` has doc_id, text_id (which tells apart texts that share a doc_id) and text.
+    Lines match if ``100 * common words >= percent * all words`` of both as sets. Earlier
+    means a smaller place. Equal lines at one place, from repeated rows, are one line.
     """
-    rarity = _rarity(texts)
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = _with_words(lines, rarity, least_words)
-    size = F.size("words")
-    prefix = F.slice("words", 1, size - F.ceil(size * percent / 100).cast("int") + 1)
+    folder = new_run_dir(texts.sparkSession, "line_dedup")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        write_parquet(rows, f"{folder}/{name}")
+        return texts.sparkSession.read.parquet(f"{folder}/{name}")
+
+    def matches(pairs: DataFrame, name: str) -> DataFrame:
+        """The later lines of those ``pairs`` that match word by word."""
+        pairs = stored(pairs.select("line", "earlier").distinct(), f"{name}_pairs")
+        lines = pairs.select("line").union(pairs.select("earlier")).distinct()
+        wanted = stored(different.select("line", *PLACE).join(lines, "line").groupBy("doc_id", "text_id").agg(
+            F.collect_list(F.struct("line", "line_no")).alias("wanted")), f"{name}_places")
+        found = texts.join(wanted, ["doc_id", "text_id"]).select("wanted", F.split("text", "\n").alias("lines")).select(
+            F.explode(F.transform("wanted", lambda at: F.struct(
+                at["line"].alias("line"), F.get("lines", at["line_no"]).alias("text")))).alias("at"))
+        words = stored(found.select("at.line", F.array_distinct(_words(F.col("at.text"))).alias("words"))
+                       .dropDuplicates(["line"]), f"{name}_words")
+        both = pairs.join(words, "line").join(words.select(F.col("line").alias("earlier"), F.col("words").alias("others")), "earlier")
+        common, total = F.size(F.array_intersect("words", "others")), F.size("words") + F.size("others")
+        return stored(both.where(common * (100 + percent) >= total * percent).select("line").distinct(), name)
+
+    lines = stored(_line_sets(texts, percent), "lines").where(F.col("n") >= least_words)
     # Equal lines are one from here on, at the place of the first.
-    one = lines.select(F.xxhash64("words").alias("line"), F.struct("doc_id", "line_no", size.alias("n"), prefix.alias("prefix")).alias("at")
-                       ).groupBy("line").agg(F.min("at").alias("first")).select("line", "first.*").checkpoint()
-    entries = one.select("line", F.col("n").cast("short").alias("n"), F.posexplode("prefix").alias("at", "word"))
-    a, b = (entries.select(*(F.col(c).alias(f"{c}_{side}") for c in ("line", "n", "at")), "word") for side in "ab")
-    most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))  # words that can still be common
-    pairs = a.join(b, "word").where(
-        (F.col("line_a") < F.col("line_b"))
-        & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        & (most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)).select("line_a", "line_b").distinct().checkpoint()
-
-    # The full lines of the candidates, from the documents that hold them.
-    places = one.select("line", "doc_id", "line_no").join(
-        pairs.select(F.col("line_a").alias("line")).union(pairs.select("line_b")).distinct(), "line")
-    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("line", "line_no")).alias("wanted"))
-    found = texts.join(wanted, "doc_id").select("doc_id", "wanted", F.split("text", "\n").alias("lines")).select(
-        "doc_id", F.explode(F.transform("wanted", lambda at: F.struct(
-            at["line"].alias("id"), at["line_no"].alias("line_no"), F.get("lines", at["line_no"]).alias("line")))).alias("at"))
-    full = _with_words(found.select("doc_id", F.col("at.id").alias("id"), "at.line_no", "at.line"), rarity, least_words)
-    # Of rows that share an id, the one whose line it is.
-    full = full.where(F.xxhash64("words") == F.col("id")).withColumnRenamed("id", "line").dropDuplicates(["line"]).checkpoint()
-    for side in "ab":
-        pairs = pairs.join(full.select(F.col("line").alias(f"line_{side}"), F.col("words").alias(f"words_{side}"),
-                                       F.struct("doc_id", "line_no").alias(f"place_{side}")), f"line_{side}")
-    common, total = F.size(F.array_intersect("words_a", "words_b")), F.size("words_a") + F.size("words_b")
-    later = pairs.where(common * (100 + percent) >= total * percent).select(
-        F.when(F.col("place_a") < F.col("place_b"), F.col("line_b")).otherwise(F.col("line_a")).alias("line")).distinct()
-    return one.select("line", "doc_id", "line_no").join(later, "line", "left_anti").select("doc_id", "line_no")
+    different = stored(lines.groupBy("line").agg(F.min(F.struct(*PLACE, "n", "odd", "prefix")).alias("first"))
+                       .select("line", "first.*"), "different")
+
+    def rare_words(rows: DataFrame) -> DataFrame:
+        return rows.select(F.struct(F.struct(*PLACE).alias("place"), "line", "n", "odd").alias("of"),
+                           F.posexplode("prefix").alias("at", "word"))
+
+    def alike(a: Column, b: Column) -> Column:
+        total = a["n"] + b["n"]
+        differ = F.bit_count(a["odd"].bitwiseXOR(b["odd"]))  # at least so many words are not common
+        return ((F.least(a["n"], b["n"]) * 100 >= F.greatest(a["n"], b["n"]) * percent)
+                & (differ * (100 + percent) <= total * (100 - percent)))
+
+    this, other = F.col("of"), F.col("other")
+    pair = this["line"].alias("line"), other["line"].alias("earlier")
+    entries = rare_words(different)
+    firsts = entries.groupBy("word").agg(F.min("of").alias("other"), F.count("*").alias("lines")).where("lines > 1").drop("lines")
+    near_first = matches(entries.join(firsts, "word").where((other["place"] < this["place"]) & alike(this, other)).select(*pair), "near_first")
+
+    others = entries.select("word", F.col("of").alias("other"), F.col("at").alias("other_at"))
+    most = F.least(this["n"] - F.col("at"), other["n"] - F.col("other_at"))  # words that can still be common
+    near_others = matches(rare_words(different.join(near_first, "line", "left_anti")).join(others, "word").where(
+        (other["place"] < this["place"]) & alike(this, other)
+        & (most * (100 + percent) >= (this["n"] + other["n"]) * percent)).select(*pair), "near_others")
+
+    later = near_first.union(near_others).withColumn("later", F.lit(True))
+    first = different.select("line", F.struct(*PLACE).alias("first")).join(later, "line", "left")
+    return lines.select("line", *PLACE).join(first, "line").where(
+        F.col("later") | (F.struct(*PLACE) != F.col("first"))).select(*PLACE)
 
 
 def drop_repeated_lines(df: DataFrame, percent: int = 80, least_words: int = 5) -> DataFrame:
@@ -96,19 +130,15 @@ def drop_repeated_lines(df: DataFrame, percent: int = 80, least_words: int = 5)
     earlier line of any document, equal lines included.
 
     Lines with fewer than ``least_words`` different words stay, as do null texts and all texts
-    with a null doc_id. Rows that share an id count as one document: a line number kept in one
-    is kept in the other. Documents keep their row even if no line is left.
+    with a null doc_id. Rows equal in id and text count as one document, and stay equal; of
+    different texts that share an id, the order is fixed but arbitrary. Documents keep their
+    row even if no line is left.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    texts = df.where("doc_id is not null and text is not null").select("doc_id", "text")
-    kept = later_matches(texts, percent, least_words).groupBy(F.col("doc_id").alias("_lines_doc")).agg(
-        F.array_sort(F.collect_set("line_no")).alias("_lines_kept"))
-    # The kept line numbers as one flag per line, so that each line costs one look-up.
-    flags = F.flatten(F.transform("_lines_kept", lambda at, k: F.concat(
-        F.array_repeat(F.lit(False), at - F.when(k > 0, F.get("_lines_kept", F.greatest(k - 1, F.lit(0)))).otherwise(-1) - 1),
-        F.array(F.lit(True)))))
-    rows = df.join(kept, df["doc_id"] == F.col("_lines_doc"), "left").withColumn("_lines_flags", flags)
-    lines = F.filter(F.split("text", "\n"), lambda line, i: F.coalesce(F.get("_lines_flags", i), F.lit(False))
-                     | (F.size(F.array_distinct(_words(line))) < least_words))
-    text = F.when(F.col("doc_id").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    return rows.withColumn("text", text).select(df.columns)
+    texts = df.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("text_id"), "text")
+    gone = repeated_lines(texts, percent, least_words).groupBy(
+        F.col("doc_id").alias("_gone_doc"), F.col("text_id").alias("_gone_text")).agg(F.collect_set("line_no").alias("_gone"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
+        F.array_join(F.transform(kept, lambda at: F.get(F.col("_lines"), at)), "\n"))
+    rows = df.join(gone, (df["doc_id"] == F.col("_gone_doc")) & (F.xxhash64(df["text"]) == F.col("_gone_text")), "left")
+    return rows.withColumn("_lines", F.when(F.col("_gone").isNotNull(), F.split("text", "\n"))).withColumn("text", text).select(df.columns)
