@@ -98,7 +98,7 @@ def repeated_lines(texts: DataFrame, percent: int = 80, least_words: int = 5) ->
                        .select("line", "first.*"), "different")
 
     def rare_words(rows: DataFrame) -> DataFrame:
-        return rows.select(F.struct(F.struct(*PLACE).alias("place"), "line", "n", "odd").alias("of"),
+        return rows.select(F.struct("doc_id", "line_no", "line", "n", "odd").alias("of"),
                            F.posexplode("prefix").alias("at", "word"))
 
     def alike(a: Column, b: Column) -> Column:
@@ -111,12 +111,12 @@ def repeated_lines(texts: DataFrame, percent: int = 80, least_words: int = 5) ->
     pair = this["line"].alias("line"), other["line"].alias("earlier")
     entries = rare_words(different)
     firsts = entries.groupBy("word").agg(F.min("of").alias("other"), F.count("*").alias("lines")).where("lines > 1").drop("lines")
-    near_first = matches(entries.join(firsts, "word").where((other["place"] < this["place"]) & alike(this, other)).select(*pair), "near_first")
+    near_first = matches(entries.join(firsts, "word").where((other < this) & alike(this, other)).select(*pair), "near_first")
 
     others = entries.select("word", F.col("of").alias("other"), F.col("at").alias("other_at"))
     most = F.least(this["n"] - F.col("at"), other["n"] - F.col("other_at"))  # words that can still be common
     near_others = matches(rare_words(different.join(near_first, "line", "left_anti")).join(others, "word").where(
-        (other["place"] < this["place"]) & alike(this, other)
+        (other < this) & alike(this, other)
         & (most * (100 + percent) >= (this["n"] + other["n"]) * percent)).select(*pair), "near_others")
 
     later = near_first.union(near_others).withColumn("later", F.lit(True))
