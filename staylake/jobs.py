@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.operators import graph
-from staylake.plans import analyses, checks, clean, history, incremental, insights, marts, quality, refresh, star
+from staylake.plans import analyses, checks, clean, history, incremental, insights, market, marts, quality, refresh, star
+from staylake.plans import withdrawal
 from staylake.plans.warehouse import CURRENT_RUN, Sources, Warehouse
 from staylake.sources import extracts, layout, lookups
 from staylake.sources.schemas import LISTING_SCRAPES
@@ -416,11 +417,13 @@ def suburb_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_listing_scrapes(spark: SparkSession, root: str) -> DataFrame:
     """Raw listing rows that break the declared schema or lack their key,
-    written to a quarantine table."""
-    bad = clean.validate_listing_scrapes(_listings(spark, root))
-    path = new_run_dir(spark, "listing_quarantine")
-    bad.write.parquet(path)
-    return spark.read.parquet(path)
+    written to the table ``quarantine``; the cleaned form of all other rows goes
+    to ``clean_listings`` beside it."""
+    checked = clean.validate_listing_scrapes(_listings(spark, root))
+    run = new_run_dir(spark, "validate_listing_scrapes")
+    clean.clean_listings(checked.where("reason is null").drop("reason")).write.parquet(f"{run}/clean_listings")
+    checked.where("reason is not null").write.parquet(f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/quarantine")
 
 
 # extract files
@@ -587,8 +590,8 @@ def census_demographics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def neighbourhood_price_trend(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly median active price per area and its change from the area's
-    previous month, to spot areas where prices move against occupancy."""
+    """Monthly median active price and occupancy per area and their changes from the
+    area's previous month, to spot areas where prices move against occupancy."""
     src = Sources.read(spark, root)
     return insights.area_price_trend(clean.deduplicate_scrapes(src.listings, None), src.area_codes)
 
@@ -596,7 +599,7 @@ def neighbourhood_price_trend(spark: SparkSession, root: str) -> DataFrame:
 def listing_survival_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Share of each monthly cohort of new listings still present k months later,
     by the room type they started with."""
-    return insights.listing_survival(_dedup(spark, root))
+    return insights.listing_survival(_listings(spark, root), _dedup(spark, root))
 
 
 def host_response_to_superhost(spark: SparkSession, root: str) -> DataFrame:
@@ -604,3 +607,26 @@ def host_response_to_superhost(spark: SparkSession, root: str) -> DataFrame:
     months before and after each month it gained superhost status."""
     raw = _listings(spark, root)
     return insights.superhost_gain_response(raw, clean.deduplicate_scrapes(raw, None))
+
+
+def area_supply_vs_rent(spark: SparkSession, root: str) -> DataFrame:
+    """Active listings per thousand rented dwellings, per area and month."""
+    return market.supply_vs_rent(_dedup(spark, root), read_table(spark, root, "area_codes"),
+                                 read_table(spark, root, "census_tenure_area"))
+
+
+def night_cap_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Entire homes booked for more than 180 nights within twelve months."""
+    return market.night_cap_breaches(_dedup(spark, root))
+
+
+def area_market_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """How far active supply sits with few hosts, per area and month."""
+    return market.market_concentration(_dedup(spark, root), read_table(spark, root, "area_codes"))
+
+
+def withdraw_source_files(spark: SparkSession, root: str) -> DataFrame:
+    """Takes late and restated files back out of the listing tables and reports the
+    versions that come back in their place."""
+    return withdrawal.withdraw_files(_listings(spark, root), ("_late.csv", "_restated.csv"),
+                                     new_run_dir(spark, "withdraw_source_files"))

@@ -65,8 +65,8 @@ def deduplicate_scrapes(raw: DataFrame, count_as: str | None = "versions") -> Da
 
 
 def validate_listing_scrapes(raw: DataFrame) -> DataFrame:
-    """Raw rows that lack their key or hold a string over the declared length,
-    with the first rule they break as ``reason``."""
+    """Raw rows with the first rule they break as ``reason``: they lack their key or
+    hold a string over the declared length. Sound rows have a NULL reason."""
     too_long = None
     for f in raw.schema.fields:
         if f.name in LISTING_COLUMNS and f.dataType.simpleString() == "string":
@@ -76,7 +76,7 @@ def validate_listing_scrapes(raw: DataFrame) -> DataFrame:
         F.when(F.col("listing_id").isNull() | F.col("scraped_date").isNull(), F.lit("null_key"))
         .when(too_long, F.lit("too_long"))
     )
-    return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return raw.withColumn("reason", reason)
 
 
 def clean_census_demographics(g01: DataFrame) -> DataFrame:

@@ -367,41 +367,45 @@ def suburb_resolution(hosts: DataFrame, suburbs: DataFrame, area_codes: DataFram
                       F.col("lga_code").cast("bigint"))
 
 
-
 def area_price_trend(deduplicated: DataFrame, area_codes: DataFrame) -> DataFrame:
-    """Monthly median active nightly price per area and its change in percent
-    from the area's previous month with active prices. The window runs over
-    one row per area and month."""
-    base = with_area(scrape_base(deduplicated), area_codes).where(F.col("active") & F.col("price").isNotNull())
+    """Monthly median active nightly price and occupancy per area, with their changes
+    from the area's previous month with active prices: the price in percent, the
+    occupancy as a difference of rates. The window runs over one row per area and month."""
+    base = with_area(scrape_base(deduplicated), area_codes).where("active")
+    in_range = F.col("availability_30").between(0, 30)
     monthly = base.groupBy("lga_code", "month").agg(
-        F.count(F.lit(1)).alias("active_rows"), F.percentile("price", 0.5).alias("median_price"))
+        F.count("price").alias("active_rows"), F.percentile("price", 0.5).alias("median_price"),
+        _ratio(F.sum(F.when(in_range, F.col("stays"))), F.count(F.when(in_range, 1)) * 30).alias("occupancy_rate"),
+    ).where("active_rows > 0")
     w = Window.partitionBy("lga_code").orderBy("month")
     prev = F.lag("median_price").over(w)
     return monthly.select(
         "lga_code", "month", F.col("active_rows").cast("bigint"), F.col("median_price").cast("double"),
         prev.cast("double").alias("previous_median"),
-        F.when(prev != 0, F.lit(100.0) * (F.col("median_price") - prev) / prev).alias("change_pct"))
+        F.when(prev != 0, F.lit(100.0) * (F.col("median_price") - prev) / prev).alias("change_pct"),
+        "occupancy_rate", (F.col("occupancy_rate") - F.lag("occupancy_rate").over(w)).alias("occupancy_change"))
 
 
-def listing_survival(deduplicated: DataFrame) -> DataFrame:
+def listing_survival(raw: DataFrame, deduplicated: DataFrame) -> DataFrame:
     """Share of each monthly cohort of new listings (by first month and the room
-    type of their first scrape) still present k months later.
+    type of their first scrape) still present k months later, up to the last month
+    in the data; 0 where none is.
 
-    Listings are reduced to one row per listing and month before the cohort
-    join, and both sides of that join are keyed by listing.
+    Each listing is reduced to one row with its months, each cohort to one with its
+    counts, so the de-duplicated rows are read once.
     """
-    base = scrape_base(deduplicated)
-    months = base.select("listing_id", "month").distinct()
-    firsts = base.groupBy("listing_id").agg(F.min(F.struct("scraped_date", "room_type")).alias("_f")).select(
-        "listing_id", month_bucket("_f.scraped_date").alias("cohort_month"), F.col("_f.room_type").alias("room_type"))
-    present = months.join(firsts, "listing_id").select(
-        "cohort_month", "room_type", F.months_between("month", "cohort_month").cast("int").alias("months_after"))
-    counts = present.groupBy("cohort_month", "room_type", "months_after").agg(F.count(F.lit(1)).alias("present"))
-    sizes = counts.where(F.col("months_after") == 0).select(
-        "cohort_month", "room_type", F.col("present").alias("cohort_listings"))
-    out = null_safe_join(counts, sizes, ["cohort_month", "room_type"])
-    return out.select("cohort_month", "room_type", "months_after", F.col("cohort_listings").cast("bigint"),
-                      F.col("present").cast("bigint"),
+    last = raw.where("listing_id is not null").agg(F.max(month_bucket("scraped_date"))).scalar()
+    listings = scrape_base(deduplicated).groupBy("listing_id").agg(
+        F.min(F.struct("scraped_date", "room_type")).alias("_f"), F.collect_set("month").alias("months"))
+    present = listings.select(month_bucket("_f.scraped_date").alias("cohort_month"), F.col("_f.room_type").alias("room_type"),
+                              F.explode("months").alias("month"))
+    counts = present.groupBy("cohort_month", "room_type", "month").agg(F.count(F.lit(1)).alias("present"))
+    cohorts = counts.groupBy("cohort_month", "room_type").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "present"))).alias("found"))
+    out = cohorts.select("cohort_month", "room_type", F.col("found")[F.col("cohort_month")].alias("cohort_listings"), "found",
+                         F.posexplode(F.sequence("cohort_month", last, F.expr("interval 1 month"))).alias("months_after", "month"))
+    out = out.withColumn("present", F.coalesce(F.try_element_at("found", F.col("month")), F.lit(0).cast("bigint")))
+    return out.select("cohort_month", "room_type", "months_after", "cohort_listings", "present",
                       (F.col("present") / F.col("cohort_listings")).alias("survival_rate"))
 
 

@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["listing_scrapes", "listing_extract_records", "area_codes", "census_g01_area", "census_g02_area",
-          "suburb_area_map"]
+          "suburb_area_map", "census_tenure_area"]
 
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
