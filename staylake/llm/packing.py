@@ -1,7 +1,10 @@
 """Packs documents into training windows next to their lexical neighbours.
 
-Documents are dealt to shards. Each shard has a BM25 inverted index over token
-ids, with document frequencies of the whole corpus. A seed document opens a
+Documents are dealt to shards by content: they are ordered by a min-hash of their
+telling terms, and the order is cut into shards of like size. So documents that share
+such terms mostly meet in one shard, however many shards there are, and copies are
+only parted where a cut falls among them. Each shard has a BM25 inverted index over
+token ids, with document frequencies of the whole corpus. A seed document opens a
 window; the unused documents that score best against it fill the window in turn.
 The one that does not fit whole is cut, and its rest opens the next window as the
 new seed. So every token is used once, and only a shard's last window is padded.
@@ -20,8 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.llm.bpe import codec_for, read_vocabulary
+from staylake.llm.hashing import mix
 from staylake.sources.tables import new_run_dir
 
+# Documents sampled for each shard to find where to cut.
+SAMPLED_PER_SHARD = 200
+
 
 @dataclass(frozen=True)
 class Packing:
@@ -76,6 +83,41 @@ def _document_frequencies(encoded: DataFrame, kind: str) -> DataFrame:
     return counts.groupBy("token").agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
 
 
+def term_weights(own: np.ndarray, often: np.ndarray, length: int, idf: np.ndarray, mean_tokens: float, packing: Packing) -> np.ndarray:
+    """BM25 weights of a document's terms."""
+    norm = packing.k1 * (1 - packing.b + packing.b * length / mean_tokens)
+    return idf[own] * often * (packing.k1 + 1) / (often + norm)
+
+
+class ContentOrder:
+    """Places documents in an order in which those that share telling terms are close.
+
+    A place is made of the document's first three terms in a random order that favours
+    heavy ones (a weighted min-hash), 16 bits each, and 16 bits of its id. The id lets a
+    group of copies that is larger than a shard be cut.
+    """
+
+    TERMS = 3
+
+    def __init__(self, idf: np.ndarray, mean_tokens: float, packing: Packing):
+        self.idf, self.mean_tokens, self.packing = idf, mean_tokens, packing
+        hashes = mix(np.arange(1, len(idf) + 1, dtype=np.uint64))
+        self.draws = -np.log(((hashes >> np.uint64(11)).astype(float) + 0.5) / (1 << 53))
+        self.names = (mix(hashes) >> np.uint64(48)).tolist()
+
+    def place(self, doc_id: int | None, tokens: np.ndarray) -> int:
+        own, often = term_counts(tokens)
+        ranks = self.draws[own] / term_weights(own, often, len(tokens), self.idf, self.mean_tokens, self.packing) ** 2
+        if len(own) > self.TERMS:
+            first = np.argpartition(ranks, self.TERMS)[:self.TERMS]
+            own, ranks = own[first], ranks[first]
+        names = [self.names[t] for t in own[np.argsort(ranks)].tolist()] + [0] * (self.TERMS - len(own))
+        place = 0
+        for name in names:
+            place = place << 16 | name
+        return (place << 16 | zlib.crc32(str(doc_id).encode()) >> 16) - (1 << 63)  # fits a bigint
+
+
 class LexicalIndex:
     """BM25 over the token ids of one shard's documents."""
 
@@ -85,8 +127,7 @@ class LexicalIndex:
         self.queries = []
         for k, tokens in enumerate(documents):
             own, often = term_counts(tokens)
-            norm = packing.k1 * (1 - packing.b + packing.b * len(tokens) / mean_tokens)
-            weight = idf[own] * often * (packing.k1 + 1) / (often + norm)
+            weight = term_weights(own, often, len(tokens), idf, mean_tokens, packing)
             terms.append(own)
             numbers.append(np.full(len(own), k))
             weights.append(weight)
@@ -134,6 +175,36 @@ def plan_windows(index: LexicalIndex, sizes: list[int], window: int) -> Iterator
             waiting = iter(index.neighbours(seed, unused).tolist()) if offset < window else iter(())
 
 
+def _dealt(encoded: DataFrame, kind: str, documents: int, order: ContentOrder) -> DataFrame:
+    """``encoded`` with the shard of each document. Cuts between shards come from the places
+    of a sample that depends on the rows alone, so they are the same in every run."""
+    shards = max(1, -(-documents // order.packing.shard_documents))
+    if shards == 1:
+        return encoded.select(F.lit(0).cast("bigint").alias("shard"), "doc_id", "tokens")
+    sent = encoded.sparkSession.sparkContext.broadcast(order)
+
+    def places(batch: pa.RecordBatch) -> np.ndarray:
+        return np.array([sent.value.place(i.as_py(), np.frombuffer(t.as_py(), kind)) for i, t in zip(*batch.columns)], np.int64)
+
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(places(batch))], ["place"])
+
+    every = max(1, documents // (shards * SAMPLED_PER_SHARD))
+    sample = encoded.where(F.pmod(F.xxhash64("doc_id", F.crc32("tokens")), F.lit(every)) == 0)
+    found = sample.mapInArrow(sampled, "place bigint").groupBy("place").count().orderBy("place").toArrow()
+    upto = np.cumsum(np.asarray(found["count"]))
+    wanted = np.arange(1, shards) * (upto[-1] if len(upto) else 0) / shards
+    cuts = np.asarray(found["place"])[np.searchsorted(upto, wanted)] if len(upto) else np.zeros(0, np.int64)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shard = pa.array(np.searchsorted(cuts, places(batch)), pa.int64())
+            yield pa.RecordBatch.from_arrays([shard, *batch.columns], ["shard", "doc_id", "tokens"])
+
+    return encoded.mapInArrow(deal, "shard bigint, doc_id bigint, tokens binary")
+
+
 def pack_documents(df: DataFrame, vocabulary_path: str, packing: Packing = Packing(), with_tokens: bool = False) -> DataFrame:
     """Packs every row of ``df`` (doc_id, text) into sequences of at most ``packing.window`` tokens.
 
@@ -157,8 +228,8 @@ def pack_documents(df: DataFrame, vocabulary_path: str, packing: Packing = Packi
     for token, (often, _) in counts.items():
         found[token] = often
     idf = np.log1p((documents - found + 0.5) / (found + 0.5))
-    sent = spark.sparkContext.broadcast((idf, total / max(documents, 1)))
-    shards = max(1, -(-documents // packing.shard_documents))
+    mean_tokens = total / max(documents, 1)
+    sent = spark.sparkContext.broadcast((idf, mean_tokens))
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     schema = ", ".join(f"{n} bigint" for n in names) + ", tokens array<int>" * with_tokens
@@ -191,6 +262,5 @@ def pack_documents(df: DataFrame, vocabulary_path: str, packing: Packing = Packi
         if documents:
             yield from pack(current, ids, documents)
 
-    shard = F.pmod(F.xxhash64("doc_id", F.crc32("tokens")), F.lit(shards)).alias("shard")
-    dealt = encoded.select(shard, "doc_id", "tokens").repartition("shard").sortWithinPartitions("shard", "doc_id")
-    return dealt.mapInArrow(run, schema)
+    dealt = _dealt(encoded, kind, documents, ContentOrder(idf, mean_tokens, packing))
+    return dealt.repartition("shard").sortWithinPartitions("shard", "doc_id").mapInArrow(run, schema)

@@ -169,6 +169,27 @@ def test_windows_gather_lexical_neighbours():
     assert {int(k) % 2 for k in index.neighbours(4, np.arange(20) != 4)} == {0}
 
 
+def test_lexical_neighbours_share_a_shard(documents, vocabularies):
+    # Made-up topics with words of their own; every text stands there twice.
+    topics = [texts(20 + k, 20, 60, 40) for k in range(12)]
+    rows = [*enumerate(t for topic in topics for t in topic + topic)]
+    settings = packing.Packing(window=256, shard_documents=60)
+    got = packing.pack_documents(documents(rows), vocabularies("word_bpe_49k"), settings).collect()
+    shards = {r.doc_id: r.sequence_id >> 32 for r in got}
+    sizes = Counter(shards.values())
+    assert len(sizes) == 8 and max(sizes.values()) < 120
+    together = sum(shards[i] == shards[i + 20] for i, _ in rows if i % 40 < 20)
+    assert together >= 220  # of 240 pairs of copies
+
+
+def test_large_groups_of_copies_are_cut(documents, vocabularies):
+    rows = [(i, "one and the same text") for i in range(400)]
+    settings = packing.Packing(window=256, shard_documents=50)
+    got = packing.pack_documents(documents(rows), vocabularies("word_bpe_49k"), settings).collect()
+    sizes = Counter(r.sequence_id >> 32 for r in got if r.start == 0)
+    assert len(sizes) == 8 and max(sizes.values()) < 100
+
+
 def test_toxicity_learns_marked_words(spark, documents):
     # Made-up insults: "grobnik" and "zarfel".
     clean = texts(11, 300, 40)
