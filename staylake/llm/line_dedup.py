@@ -64,12 +64,13 @@ def _line_sets(texts: DataFrame, percent: int) -> DataFrame:
                         F.slice("words", 1, n - F.ceil(n * percent / 100).cast("int") + 1).alias("prefix"))
 
 
-def repeated_lines(texts: DataFrame, percent: int = 80, least_words: int = 5) -> DataFrame:
+def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
     """The places (doc_id, text_id, line_no) of all lines that match an earlier line.
 
     ``texts`` has doc_id, text_id (which tells apart texts that share a doc_id) and text.
     Lines match if ``100 * common words >= percent * all words`` of both as sets. Earlier
-    means a smaller place. Equal lines at one place, from repeated rows, are one line.
+    means a smaller place. Lines without a word match nothing. Equal lines at one place, from
+    repeated rows, are one line.
     """
     folder = new_run_dir(texts.sparkSession, "line_dedup")
 
@@ -92,10 +93,10 @@ def repeated_lines(texts: DataFrame, percent: int = 80, least_words: int = 5) ->
         common, total = F.size(F.array_intersect("words", "others")), F.size("words") + F.size("others")
         return stored(both.where(common * (100 + percent) >= total * percent).select("line").distinct(), name)
 
-    lines = stored(_line_sets(texts, percent), "lines").where(F.col("n") >= least_words)
+    lines = stored(_line_sets(texts, percent), "lines").where("n > 0")
     # Equal lines are one from here on, at the place of the first.
-    different = stored(lines.groupBy("line").agg(F.min(F.struct(*PLACE, "n", "odd", "prefix")).alias("first"))
-                       .select("line", "first.*"), "different")
+    distinct_lines = stored(lines.groupBy("line").agg(F.min(F.struct(*PLACE, "n", "odd", "prefix")).alias("first"))
+                            .select("line", "first.*"), "different")
 
     def rare_words(rows: DataFrame) -> DataFrame:
         return rows.select(F.struct("doc_id", "line_no", "line", "n", "odd").alias("of"),
@@ -109,6 +110,8 @@ def repeated_lines(texts: DataFrame, percent: int = 80, least_words: int = 5) ->
 
     this, other = F.col("of"), F.col("other")
     pair = this["line"].alias("line"), other["line"].alias("earlier")
+    # A set so small that one word more or less is too much only matches its equals.
+    different = distinct_lines.where(F.col("n") * 100 >= (F.col("n") + 1) * percent)
     entries = rare_words(different)
     firsts = entries.groupBy("word").agg(F.min("of").alias("other"), F.count("*").alias("lines")).where("lines > 1").drop("lines")
     near_first = matches(entries.join(firsts, "word").where((other < this) & alike(this, other)).select(*pair), "near_first")
@@ -120,22 +123,21 @@ def repeated_lines(texts: DataFrame, percent: int = 80, least_words: int = 5) ->
         & (most * (100 + percent) >= (this["n"] + other["n"]) * percent)).select(*pair), "near_others")
 
     later = near_first.union(near_others).withColumn("later", F.lit(True))
-    first = different.select("line", F.struct(*PLACE).alias("first")).join(later, "line", "left")
+    first = distinct_lines.select("line", F.struct(*PLACE).alias("first")).join(later, "line", "left")
     return lines.select("line", *PLACE).join(first, "line").where(
         F.col("later") | (F.struct(*PLACE) != F.col("first"))).select(*PLACE)
 
 
-def drop_repeated_lines(df: DataFrame, percent: int = 80, least_words: int = 5) -> DataFrame:
+def drop_repeated_lines(df: DataFrame, percent: int = 80) -> DataFrame:
     """``df`` (doc_id, text and others) with every line removed from ``text`` that matches an
     earlier line of any document, equal lines included.
 
-    Lines with fewer than ``least_words`` different words stay, as do null texts and all texts
-    with a null doc_id. Rows equal in id and text count as one document, and stay equal; of
-    different texts that share an id, the order is fixed but arbitrary. Documents keep their
-    row even if no line is left.
+    Lines without a word stay, as do null texts and all texts with a null doc_id. Rows equal
+    in id and text count as one document, and stay equal; of different texts that share an id,
+    the order is fixed but arbitrary. Documents keep their row even if no line is left.
     """
     texts = df.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    gone = repeated_lines(texts, percent, least_words).groupBy(
+    gone = repeated_lines(texts, percent).groupBy(
         F.col("doc_id").alias("_gone_doc"), F.col("text_id").alias("_gone_text")).agg(F.collect_set("line_no").alias("_gone"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(

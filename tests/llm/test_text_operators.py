@@ -97,14 +97,16 @@ def test_repeated_lines_equal_brute_force(documents):
         lines = [rng.choice(pool) if rng.random() < 0.7 else rng.choice(pool) + " more" for _ in range(rng.randint(0, 6))]
         rows.append((i, "\n".join(lines)))
     rows += [(100 + i, t) for i, t in enumerate(ODD)]
+    rows += [(200, "All rights reserved.\n\none two three four"), (201, "all rights reserved.\n\none two three four five"),
+             (202, "一二三四五六\nAll rights"), (203, "一二三四五六\nrights")]
     seen, expected = [], {}
     for i, text in rows:
         kept = []
         for line in (text or "").split("\n"):
             words = set(WORD.findall(line.lower()))
-            if len(words) < 5 or not any(100 * len(words & s) >= 80 * len(words | s) for s in seen):
+            if not words or not any(100 * len(words & s) >= 80 * len(words | s) for s in seen):
                 kept.append(line)
-            if len(words) >= 5:
+            if words:
                 seen.append(words)
         expected[i] = None if text is None else "\n".join(kept)
     df = documents(rows)
