@@ -4,7 +4,8 @@ Texts are measured with DataFrame functions alone. Besides two fixed rules, a te
 is rejected where a measure lies far outside what is usual for its language and
 source. What is usual comes from quantile sketches per language and source; they
 merge, so a group with few documents takes its limits from its language, or from
-all documents, without another pass.
+all documents, without another pass. They also bound the limits of a group that is
+ordinary for the most part but holds much junk.
 """
 
 from __future__ import annotations
@@ -20,14 +21,26 @@ GAP = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 
 
+# Each measure is a count as a share of a whole; what adds to the count adds so much at least.
+MEASURES = {
+    "symbol_share": ("n_symbols", "word_chars", 1),
+    "dup_line_share": ("n_dup_lines", "n_lines", 1),
+    "repeat_share": ("n_repeat_words", "n_words", 6),  # two windows of three words
+    "word_length": ("word_chars", "n_words", 1),
+}
+
+
 @dataclass(frozen=True)
 class Limits:
-    """A measure is far out beyond the upper quartile plus ``spread`` times the distance
-    between the quartiles, but never below its own least limit."""
+    """A group's limit is its ``high`` quantile plus ``spread`` times the distance from the
+    median to it. A text is far out if its count exceeds what the limit allows by more than
+    ``noise`` standard deviations of such a count. So where nearly all texts have a share of
+    zero, one more symbol or repeated line doesn't reject a text, but many do. Junk is told
+    from what is usual while it makes up less than ``1 - high`` of all documents."""
 
+    high: float = 0.85
     spread: float = 6.0
-    least: tuple[tuple[str, float], ...] = (("symbol_share", 0.05), ("dup_line_share", 0.3), ("repeat_share", 0.35),
-                                            ("word_length", 12.0))
+    noise: float = 6.0
     group_rows: int = 200  # documents that a group needs for limits of its own
     sketch_k: int = 1024
 
@@ -80,53 +93,58 @@ def base_failed() -> Column:
 
 
 def _shares(rows: DataFrame) -> DataFrame:
-    words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
-    return rows.withColumns({
-        "symbol_share": F.col("n_symbols") / chars, "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-        "repeat_share": F.col("n_repeat_words") / words, "word_length": F.col("word_chars") / words})
+    return rows.withColumns({name: F.col(count) / F.greatest(whole, F.lit(1)) for name, (count, whole, _) in MEASURES.items()})
 
 
 def group_limits(rows: DataFrame, limits: Limits) -> DataFrame:
-    """(lang, source, one limit per measure) from sketches of the rows that pass the base rules."""
-    names = [name for name, _ in limits.least]
+    """(lang, source, one limit per measure) from sketches of the rows that pass the base rules.
+
+    Where a group's median lies within the limit of its language, the group's limit is that one
+    at most; likewise for languages and all documents. A group whose median lies beyond is
+    different as a whole, and keeps its own limit.
+    """
     groups = rows.where(~base_failed()).groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(n, limits.sketch_k).alias(n) for n in names))
+        F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(n, limits.sketch_k).alias(n) for n in MEASURES))
 
     def merged(*keys: str) -> DataFrame:
-        return groups.groupBy(*keys).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(n).alias(n) for n in names))
+        return groups.groupBy(*keys).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(n).alias(n) for n in MEASURES))
 
     def limit(level: DataFrame, prefix: str, *keys: str) -> DataFrame:
         columns = [F.col("n").alias(f"{prefix}_n")]
-        for name, least in limits.least:
-            low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
-            columns.append(F.greatest(high + limits.spread * (high - low), F.lit(least)).alias(f"{prefix}_{name}"))
+        for name in MEASURES:
+            middle, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, limits.high))
+            columns += [middle.alias(f"{prefix}_{name}_middle"), (high + limits.spread * (high - middle)).alias(f"{prefix}_{name}")]
         return level.select(*keys, *columns)
 
     by_lang = limit(merged("lang"), "lang", "lang").withColumnRenamed("lang", "_lang")
     everything = limit(merged(F.lit("all").alias("every")), "all", "every")
     own = limit(groups, "own", "lang", "source").withColumn("every", F.lit("all"))
     joined = own.join(by_lang, own["lang"].eqNullSafe(by_lang["_lang"])).join(everything, "every")
-    enough = [(F.col(f"{p}_n") >= limits.group_rows, p) for p in ("own", "lang")]
+
+    def bounded(prefix: str, name: str, wider: Column) -> Column:
+        most = F.col(f"{prefix}_{name}")
+        return F.when(F.col(f"{prefix}_n") < limits.group_rows, wider).when(
+            F.col(f"{prefix}_{name}_middle") <= wider, F.least(most, wider)).otherwise(most)
+
     return joined.select("lang", "source", *(
-        F.when(enough[0][0], F.col(f"own_{n}")).when(enough[1][0], F.col(f"lang_{n}")).otherwise(F.col(f"all_{n}")).alias(f"most_{n}")
-        for n in names))
+        bounded("own", n, bounded("lang", n, F.col(f"all_{n}"))).alias(f"most_{n}") for n in MEASURES))
 
 
 def judge(df: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The counts of ``measure`` for every row, with ``base_failed`` and ``kept``.
 
-    ``kept`` is false where a base rule fails or a measure exceeds its group's limit. Null
+    ``kept`` is false where a base rule fails or a measure is far beyond its group's limit. Null
     languages and sources are groups of their own. Measures are stored once in the checkpoint
     folder; limits are joined by group.
     """
     ensure_checkpoint_dir(df.sparkSession)
     rows = _shares(measure(df)).checkpoint()
-    names = [name for name, _ in limits.least]
     found = group_limits(rows, limits).withColumnsRenamed({"lang": "_lang", "source": "_source"})
     joined = rows.join(found, rows["lang"].eqNullSafe(found["_lang"]) & rows["source"].eqNullSafe(found["_source"]), "left")
     far_out = F.lit(False)
-    for name in names:
-        far_out = far_out | F.coalesce(F.col(name) > F.col(f"most_{name}"), F.lit(False))
+    for name, (count, whole, unit) in MEASURES.items():
+        allowed = F.col(f"most_{name}") * F.greatest(whole, F.lit(1))
+        far_out = far_out | F.coalesce(F.col(count) - allowed > limits.noise * F.sqrt(unit * (allowed + unit)), F.lit(False))
     return joined.withColumn("base_failed", base_failed()).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~far_out).alias("kept"))

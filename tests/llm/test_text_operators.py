@@ -139,6 +139,24 @@ def test_quality_limits_reject_what_is_far_from_its_source(documents):
     assert kept == {i for i, _ in clean} | {None}
 
 
+def test_quality_limits_follow_the_sources(spark):
+    # Made-up sources: "mixed" is one third symbol junk, "code" has symbols throughout.
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(3000)]
+
+    def text(end):
+        return " ".join(w + end for w in rng.sample(words, 60))
+
+    rows = [(i, text(""), "plain") for i in range(1900)]
+    rows += [(2000 + i, text("##" if i % 3 == 0 else ""), "mixed") for i in range(300)]
+    rows += [(3000 + i, text("|"), "code") for i in range(210)]
+    repeated = " ".join(rng.sample(words, 60)) + "\nthe end\nthe end"
+    rows += [(4000, repeated, "plain"), (4001, text("") + " #1", "plain")]
+    df = spark.createDataFrame([(*r, "xa") for r in rows], "doc_id long, text string, source string, lang string")
+    gone = {r.doc_id for r in quality.judge(df).where("not kept").collect()}
+    assert gone == {2000 + i for i in range(0, 300, 3)}
+
+
 def test_packing_uses_every_token_once(documents, vocabularies):
     rows = [*enumerate(ODD + texts(6, 80, 300)), (3, "again"), (None, "no id")]
     settings = packing.Packing(window=256, shard_documents=40)
