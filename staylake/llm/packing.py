@@ -35,7 +35,6 @@ class Packing:
     window: int = 2048
     end_id: int = 1  # stands after every document
     shard_documents: int = 4000
-    query_terms: int = 24  # a seed's most telling terms, by which neighbours are scored
     k1: float = 1.2
     b: float = 0.75
 
@@ -119,7 +118,13 @@ class ContentOrder:
 
 
 class LexicalIndex:
-    """BM25 over the token ids of one shard's documents."""
+    """BM25 over the token ids of one shard's documents.
+
+    Terms that more than one document in ``DENSE`` has are kept as rows of weights for all
+    documents, which add up faster than lists. They take at most twice the room of the lists.
+    """
+
+    DENSE = 8
 
     def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_tokens: float, packing: Packing):
         self.idf, self.packing, self.size = idf, packing, len(documents)
@@ -131,18 +136,31 @@ class LexicalIndex:
             terms.append(own)
             numbers.append(np.full(len(own), k))
             weights.append(weight)
-            best = np.argpartition(-weight, packing.query_terms)[:packing.query_terms] if len(own) > packing.query_terms else slice(None)
-            self.queries.append(own[best])
+            self.queries.append(own[own != packing.end_id])
         term = np.concatenate(terms)
         order = np.argsort(term, kind="stable")
         self.numbers, self.weights = np.concatenate(numbers)[order], np.concatenate(weights)[order]
-        self.ends = np.cumsum(np.bincount(term, minlength=len(idf)))
+        often = np.bincount(term, minlength=len(idf))
+        self.ends = np.cumsum(often)
+        frequent = np.flatnonzero(often * self.DENSE > self.size)
+        self.row = np.full(len(idf), -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.dense = np.zeros((len(frequent), self.size), np.float32)
+        for k, t in enumerate(frequent.tolist()):
+            self.dense[k, self.numbers[self._span(t)]] = self.weights[self._span(t)]
+
+    def _span(self, term: int) -> slice:
+        return slice(self.ends[term - 1] if term else 0, self.ends[term])
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a telling term with the seed, best first."""
-        spans = [slice(self.ends[t - 1] if t else 0, self.ends[t]) for t in self.queries[seed].tolist()]
-        numbers = np.concatenate([self.numbers[s] for s in spans])
-        scores = np.bincount(numbers, np.concatenate([self.weights[s] for s in spans]), self.size)
+        """Unused documents that share a term with the seed, best first, scored with all its terms."""
+        own = self.queries[seed]
+        rows = self.row[own]
+        scores = self.dense[rows[rows >= 0]].sum(axis=0, dtype=np.float32).astype(float)
+        spans = [self._span(t) for t in own[rows < 0].tolist()]
+        if spans:
+            scores += np.bincount(np.concatenate([self.numbers[s] for s in spans]),
+                                  np.concatenate([self.weights[s] for s in spans]), self.size)
         found = np.flatnonzero((scores > 0) & unused)
         return found[np.argsort(-scores[found], kind="stable")]
 

@@ -189,6 +189,16 @@ def test_windows_gather_lexical_neighbours():
     assert {int(k) % 2 for k in index.neighbours(4, np.arange(20) != 4)} == {0}
 
 
+def test_neighbours_are_scored_with_all_terms():
+    # The first document shares one light term with each of the others, besides many terms of its own.
+    documents = [np.arange(2, 62), *(np.array([k, k, 100 + k]) for k in range(2, 62))]
+    idf = np.append(np.linspace(1, 2, 62), np.ones(138))
+    index = packing.LexicalIndex(documents, idf, 5, packing.Packing())
+    assert index.neighbours(0, np.arange(61) != 0).tolist() == [*range(60, 0, -1)]
+    common = [np.array([2, 3, 4]), np.array([2, 5, 6]), np.array([2, 3, 7])]
+    assert packing.LexicalIndex(common, idf, 3, packing.Packing()).neighbours(0, np.arange(3) != 0).tolist() == [2, 1]
+
+
 def test_lexical_neighbours_share_a_shard(documents, vocabularies):
     # Made-up topics with words of their own; every text stands there twice.
     topics = [texts(20 + k, 20, 60, 40) for k in range(12)]
