@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from staylake.sources.tables import ensure_checkpoint_dir
 
 
-def _chain_ends(parents: DataFrame) -> DataFrame:
-    """(node, parent) with every parent replaced by the end of its chain."""
+def chain_ends(parents: DataFrame) -> DataFrame:
+    """(node, parent) with every parent replaced by the end of its chain. Chains must not
+    close to a ring."""
     while True:
         above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
         step = parents.join(above, "parent", "left").select(
@@ -36,7 +37,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     nodes = links.select(F.col("high").alias("node")).union(links.select("low")).distinct()
     labels = nodes.withColumn("component", F.col("node"))
     while not links.isEmpty():
-        parents = _chain_ends(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent")))
+        parents = chain_ends(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent")))
         labels = labels.join(parents.toDF("component", "_to"), "component", "left").select(
             "node", F.coalesce("_to", "component").alias("component")).checkpoint()
         for end in ("high", "low"):
