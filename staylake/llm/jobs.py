@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.llm import (bpe, language, line_dedup, near_duplicates, packing, quality, top_k, toxicity,
-                          web_archive)
+from staylake.llm import (bpe, embedding_duplicates, language, line_dedup, near_duplicates, packing, quality, top_k,
+                          toxicity, web_archive)
 from staylake.llm.classifiers import crc_bucket
 from staylake.sources.tables import new_run_dir, read_table
 
@@ -71,3 +71,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that match an earlier line of the corpus."""
     return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more."""
+    return embedding_duplicates.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
