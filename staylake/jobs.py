@@ -10,16 +10,18 @@ streams) write under the session's shared checkpoint folder
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.operators import graph
-from staylake.plans import analyses, checks, clean, history, incremental, insights, market, marts, quality, refresh, star
-from staylake.plans import withdrawal
-from staylake.plans.warehouse import CURRENT_RUN, Sources, Warehouse
+from staylake.plans import (analyses, audit, checks, clean, history, incremental, insights, market, marts, pricing, quality,
+                            refresh, star, withdrawal)
+from staylake.plans.warehouse import CURRENT_RUN, FIRST_RUN, NEXT_RUN, Sources, Warehouse
 from staylake.sources import extracts, layout, lookups
 from staylake.sources.schemas import LISTING_SCRAPES
-from staylake.sources.tables import GenerationStore, new_run_dir, read_table
+from staylake.sources.tables import GenerationStore, ensure_checkpoint_dir, new_run_dir, read_table
 from staylake.streaming import listings as streams
 
 
@@ -461,16 +463,33 @@ def source_manifest(spark: SparkSession, root: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Take the raw tables through cleaning, history and the star schema at
     the current run time, writing every layer; returns each table's row count."""
-    target = refresh.RefreshTarget(spark, new_run_dir(spark, "warehouse"))
-    tables = refresh.refresh_warehouse(Sources.read(spark, root), target, CURRENT_RUN)
-    return refresh.table_counts(spark, tables)
+    warehouse = refresh.StoredWarehouse(spark, new_run_dir(spark, "warehouse"))
+    refresh.refresh_warehouse(Sources.read(spark, root), warehouse, CURRENT_RUN)
+    return warehouse.refreshes().select("table_name", "row_count")
+
+
+def continue_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Keep one stored warehouse going over three refreshes, each in a session of its own:
+    over the rows loaded by the first, over all listing rows, and over these with newly
+    arrived extract rows. Returns the row and open-version counts of every table after each."""
+    folder = new_run_dir(spark, "continue_warehouse")
+    for run_ts in (FIRST_RUN, CURRENT_RUN, NEXT_RUN):
+        session = spark.newSession()
+        src = Sources.read(session, root)
+        rows = src.listings
+        if run_ts == FIRST_RUN:
+            rows = rows.where(F.col("loaded_at") < F.lit(run_ts).cast("timestamp_ntz"))
+        if run_ts == NEXT_RUN:
+            rows = rows.unionByName(_new_extract_rows(session, root))
+        refresh.refresh_warehouse(replace(src, listings=rows), refresh.StoredWarehouse(session, folder), run_ts)
+    return refresh.StoredWarehouse(spark, folder).refreshes()
 
 
 def check_suite(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the warehouse, then run its 34 declared checks over the
     written tables; one failure count per check."""
-    target = refresh.RefreshTarget(spark, new_run_dir(spark, "warehouse"))
-    tables = refresh.refresh_warehouse(Sources.read(spark, root), target, CURRENT_RUN)
+    warehouse = refresh.StoredWarehouse(spark, new_run_dir(spark, "warehouse"))
+    tables = refresh.refresh_warehouse(Sources.read(spark, root), warehouse, CURRENT_RUN)
     return checks.run_checks(tables)
 
 
@@ -569,7 +588,7 @@ def gold_keyed_layout(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the warehouse, then store the six keyed gold tables range
     partitioned and sorted by surrogate key; one row per stored table."""
     run = new_run_dir(spark, "gold_keyed_layout")
-    tables = refresh.refresh_warehouse(Sources.read(spark, root), refresh.RefreshTarget(spark, f"{run}/warehouse"),
+    tables = refresh.refresh_warehouse(Sources.read(spark, root), refresh.StoredWarehouse(spark, f"{run}/warehouse"),
                                        CURRENT_RUN)
     out = []
     for name, key in KEYED_GOLD:
@@ -630,3 +649,22 @@ def withdraw_source_files(spark: SparkSession, root: str) -> DataFrame:
     versions that come back in their place."""
     return withdrawal.withdraw_files(_listings(spark, root), ("_late.csv", "_restated.csv"),
                                      new_run_dir(spark, "withdraw_source_files"))
+
+
+# what the warehouse's figures rest on
+
+def fact_row_accounting(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw listing row accounted for, per source file: in the fact table, or why not."""
+    return audit.row_accounting(_listings(spark, root), read_table(spark, root, "area_codes"))
+
+
+def published_figure_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """How far late and restated scrapes moved each neighbourhood's monthly figures after
+    they were first published."""
+    return audit.figure_revisions(_listings(spark, root))
+
+
+def price_guidance(spark: SparkSession, root: str) -> DataFrame:
+    """A suggested nightly price for newly appeared listings, beside the price asked."""
+    ensure_checkpoint_dir(spark)
+    return pricing.price_guidance(_dedup(spark, root))

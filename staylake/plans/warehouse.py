@@ -20,9 +20,11 @@ from staylake.sources.schemas import AREA_CODES, CENSUS_G02, LISTING_SCRAPES, SU
 from staylake.sources.tables import GenerationStore, ensure_checkpoint_dir, read_table
 
 # Run times of the warehouse: the first run on 1 November 2020 saw the rows
-# loaded by then; the current run on 1 October 2021 sees every row.
+# loaded by then; the current run on 1 October 2021 sees every row; the next one,
+# on 1 November, also those of extract files that have arrived since.
 FIRST_RUN = "2020-11-01 00:00:00"
 CURRENT_RUN = "2021-10-01 00:00:00"
+NEXT_RUN = "2021-11-01 00:00:00"
 RUN_TIMES = (FIRST_RUN, CURRENT_RUN)
 
 

@@ -101,9 +101,12 @@ class GenerationStore:
         names = [n for n in list_dirs(self.spark, self.root) if n.startswith("gen=")]
         return [n for n in names if path_exists(self.spark, f"{self.root}/{n}/_SUCCESS")]
 
+    def complete_paths(self) -> list[str]:
+        """Folders of all complete generations, the newest last."""
+        return [f"{self.root}/{name}" for name in self._complete()]
+
     def latest_path(self) -> str | None:
-        done = self._complete()
-        return f"{self.root}/{done[-1]}" if done else None
+        return next(reversed(self.complete_paths()), None)
 
     def read(self, schema=None) -> DataFrame | None:
         path = self.latest_path()

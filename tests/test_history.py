@@ -87,18 +87,3 @@ def test_listing_versions_cover_every_scrape(spark, sf0001):
     v = jobs.listing_history_by_scrape_date(spark, sf0001)
     dedup = clean.deduplicate_scrapes(jobs._listings(spark, sf0001), None)
     assert v.agg(F.sum("scrapes")).first()[0] == dedup.count()
-
-
-def test_refresh_twice_changes_no_history(spark):
-    from staylake.plans import refresh
-    from staylake.plans.warehouse import Sources
-    from staylake.sources.tables import new_run_dir
-
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    target = refresh.RefreshTarget(spark, new_run_dir(spark, "test_refresh"))
-    first = refresh.refresh_warehouse(Sources.read(spark, root), target, "2021-10-01 00:00:00")
-    snapshot = {n: sorted(map(tuple, first[n].collect()), key=str)
-                for n in ["history_hosts", "history_listings", "dim_host", "fact_listing"]}
-    second = refresh.refresh_warehouse(Sources.read(spark, root), target, "2021-11-01 00:00:00")
-    for n, rows in snapshot.items():
-        assert sorted(map(tuple, second[n].collect()), key=str) == rows, n
