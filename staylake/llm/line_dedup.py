@@ -137,10 +137,13 @@ def drop_repeated_lines(df: DataFrame, percent: int = 80) -> DataFrame:
     the order is fixed but arbitrary. Documents keep their row even if no line is left.
     """
     texts = df.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    gone = repeated_lines(texts, percent).groupBy(
-        F.col("doc_id").alias("_gone_doc"), F.col("text_id").alias("_gone_text")).agg(F.collect_set("line_no").alias("_gone"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda at: F.get(F.col("_lines"), at)), "\n"))
-    rows = df.join(gone, (df["doc_id"] == F.col("_gone_doc")) & (F.xxhash64(df["text"]) == F.col("_gone_text")), "left")
-    return rows.withColumn("_lines", F.when(F.col("_gone").isNotNull(), F.split("text", "\n"))).withColumn("text", text).select(df.columns)
+    gone = repeated_lines(texts, percent).groupBy(F.struct("doc_id", "text_id").alias("document")).agg(
+        F.collect_set("line_no").alias("gone"))
+    # The whole row goes along as a struct, so that no column of ``df`` can clash.
+    rows = df.select(F.struct("doc_id", F.xxhash64("text").alias("text_id")).alias("of"), F.struct(*df.columns).alias("row"))
+    rows = rows.join(gone, F.col("of") == F.col("document"), "left").withColumn(
+        "lines", F.when(F.col("gone").isNotNull(), F.split("row.text", "\n")))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(
+        F.array_join(F.transform(kept, lambda at: F.get(F.col("lines"), at)), "\n"))
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -102,7 +102,7 @@ def _floor(percent: int) -> float:
 
 
 def _named(texts: DataFrame, length: int) -> DataFrame:
-    """(doc_id, node, n_shingles, keys); ``node`` names the shingle set, ``keys`` its bands."""
+    """(doc_id, text_id, node, n_shingles, keys); ``node`` names the shingle set, ``keys`` its bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,10 +113,10 @@ def _named(texts: DataFrame, length: int) -> DataFrame:
                 nodes.append(int(mix(mix(items).sum(keepdims=True) ^ np.uint64(len(items)))[0].astype(np.int64)) if len(items) else None)
                 keys.append(band_keys(registers(items)) if len(items) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "node", "n_shingles", "keys"])
+                [batch.column(0), batch.column(2), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "text_id", "node", "n_shingles", "keys"])
 
-    return texts.mapInArrow(run, "doc_id bigint, node bigint, n_shingles bigint, keys array<bigint>")
+    return texts.mapInArrow(run, "doc_id bigint, text_id bigint, node bigint, n_shingles bigint, keys array<bigint>")
 
 
 def _sets(texts: DataFrame, length: int) -> DataFrame:
@@ -248,29 +248,23 @@ def _across(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return cells.select("key", "cell").mapInArrow(run, "a bigint, b bigint").distinct()
 
 
-def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5,
-                          percent: int = 80) -> DataFrame:
-    """Groups documents linked by ``100 * intersection >= percent * union`` of their sets
-    of ``shingle_words``-word shingles (white-space words, A-Z lower-cased).
-
-    Returns per row with an id: ``doc_id``, ``n_shingles``, ``component_id`` (the least
-    id reachable over links) and ``kept`` (whether that is the row's own id). Null
-    texts and texts without words have no shingles and are linked with nothing; rows
-    with a null id are left out; of rows that share an id but not a text, some may stay
-    unlinked. Shingle sets are compared by 64-bit hashes.
-    """
+def _grouped(df: DataFrame, id_column: str, text_column: str, shingle_words: int, percent: int) -> DataFrame:
+    """(doc_id, text_id, n_shingles, component_id, part) of every row with an id; ``part`` names
+    the component itself, as two components can have the same least id. It is null without shingles."""
     ensure_checkpoint_dir(df.sparkSession)
     texts = df.where(df[id_column].isNotNull()).select(df[id_column].cast("bigint").alias("doc_id"),
-                                                       df[text_column].alias("text"))
+                                                       df[text_column].alias("text"),
+                                                       F.xxhash64(df[text_column]).alias("text_id"))
     documents = _named(texts, shingle_words).checkpoint()
-    groups = documents.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    groups = documents.where("node is not null").groupBy("node").agg(
+        F.min(F.struct("doc_id", "text_id")).alias("first")).select("node", "first.*")
 
     dealt = documents.select("node", F.explode("keys").alias("key"))
     shared = dealt.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = _with_leaders(dealt.join(shared.select("key"), "key").distinct().checkpoint()).checkpoint()
 
     wanted = members.select("node").distinct().join(groups, "node")
-    own = texts.join(wanted, "doc_id").select("node", "text", "doc_id").dropDuplicates(["doc_id"])
+    own = texts.join(wanted, ["doc_id", "text_id"]).select("node", "text", "doc_id", "text_id").dropDuplicates(["doc_id", "text_id"])
     classes = _sets(own.select("node", "text"), shingle_words).checkpoint()
     pairs = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = _linked(_promising(pairs, classes, percent), classes, percent).checkpoint()
@@ -281,19 +275,37 @@ def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text_column:
     parts = _merged(parts, more).checkpoint()
 
     least = parts.join(groups, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    joined = parts.join(least, "component").select("node", "component_id")
-    named = groups.join(joined, "node", "left").select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
-    out = documents.select("doc_id", "node", "n_shingles").join(named, "node", "left")
-    component = F.coalesce("component_id", "doc_id")
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    joined = parts.join(least, "component").select("node", "component_id", "component")
+    named = groups.join(joined, "node", "left").select(
+        "node", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("component", "node").alias("part"))
+    return documents.select("doc_id", "text_id", "node", "n_shingles").join(named, "node", "left").select(
+        "doc_id", "text_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "part")
+
+
+def near_duplicate_groups(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5,
+                          percent: int = 80) -> DataFrame:
+    """Groups documents linked by ``100 * intersection >= percent * union`` of their sets
+    of ``shingle_words``-word shingles (white-space words, A-Z lower-cased).
+
+    Returns per row with an id: ``doc_id``, ``n_shingles``, ``component_id`` (the least
+    id reachable over links) and ``kept`` (whether that is the row's own id). Null
+    texts and texts without words have no shingles and are linked with nothing; rows
+    with a null id are left out; different texts that share an id are documents of their
+    own. Shingle sets are compared by 64-bit hashes.
+    """
+    return _grouped(df, id_column, text_column, shingle_words, percent).select(
+        "doc_id", "n_shingles", "component_id", (F.col("component_id") == F.col("doc_id")).alias("kept"))
 
 
 def keep_one_of_each(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5,
                      percent: int = 80) -> DataFrame:
     """``df`` with one row per group of near-duplicates: the one with the least id.
-    Rows with a null id stay; of rows that repeat an id, one stays."""
-    groups = near_duplicate_groups(df, id_column, text_column, shingle_words, percent)
-    kept = groups.where("kept").select(F.col("doc_id").alias("_kept_doc")).distinct()
-    named = df.where(df[id_column].isNotNull())
-    one = named.join(kept, named[id_column] == F.col("_kept_doc")).drop("_kept_doc").dropDuplicates([id_column])
+    Rows with a null id stay, as do null texts and those without words; of rows equal in id
+    and text, one stays. Different texts that share an id are documents of their own."""
+    groups = _grouped(df, id_column, text_column, shingle_words, percent)
+    first = groups.groupBy(F.coalesce("part", F.xxhash64("doc_id", "text_id"))).agg(F.min(F.struct("doc_id", "text_id")).alias("first"))
+    document = F.struct(F.col(id_column).cast("bigint").alias("doc_id"), F.xxhash64(text_column).alias("text_id"))
+    # As a struct beside the whole row, so that no column of ``df`` can clash.
+    rows = df.where(df[id_column].isNotNull()).select(document.alias("document"), F.struct(*df.columns).alias("row"))
+    one = rows.join(first, F.col("document") == F.col("first")).dropDuplicates(["document"]).select("row.*")
     return one.unionByName(df.where(df[id_column].isNull()))

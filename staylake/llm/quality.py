@@ -3,9 +3,9 @@
 Texts are measured with DataFrame functions alone. Besides two fixed rules, a text
 is rejected where a measure lies far outside what is usual for its language and
 source. What is usual comes from quantile sketches per language and source; they
-merge, so a group with few documents takes its limits from its language, or from
-all documents, without another pass. They also bound the limits of a group that is
-ordinary for the most part but holds much junk.
+merge, so the limits of a group with few documents lean on those of its language, and
+these on those of all documents, without another pass. They also bound the limits of a
+group that is ordinary for the most part but holds much junk.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ class Limits:
     high: float = 0.85
     spread: float = 6.0
     noise: float = 6.0
-    group_rows: int = 200  # documents that a group needs for limits of its own
+    group_rows: int = 200  # documents with which a group's own limit counts half, the wider group's half
     sketch_k: int = 1024
 
 
@@ -64,13 +64,13 @@ def _repeated_words(windows: Column, sorted_windows: Column) -> Column:
 
 
 def measure(df: DataFrame) -> DataFrame:
-    """Counts per row of ``df`` (doc_id, text, lang, source): n_words, word_chars (characters
+    """Counts per row of ``df`` (doc_id, text, lang, source), with ``text_id`` to tell texts apart: n_words, word_chars (characters
     in words), n_symbols, n_lines and n_dup_lines (lines with a word; those equal to an earlier
     one) and n_repeat_words (words in three-word windows found twice or more). Null texts
     count as empty."""
     text = F.coalesce("text", F.lit(""))
     rows = df.select("doc_id", "lang", "source", text.alias("text")).select(
-        "doc_id", "lang", "source", _words(F.col("text")).alias("words"),
+        "doc_id", "lang", "source", F.xxhash64("text").alias("text_id"), _words(F.col("text")).alias("words"),
         F.regexp_count("text", F.lit(SYMBOLS)).alias("n_symbols"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
     words = F.col("words")
@@ -78,12 +78,12 @@ def measure(df: DataFrame) -> DataFrame:
         F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
         lambda w, i: F.struct(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("name"), i.alias("place"))))
     rows = rows.select(
-        "doc_id", "lang", "source", "n_symbols", F.size(words).alias("n_words"),
+        "doc_id", "lang", "source", "text_id", "n_symbols", F.size(words).alias("n_words"),
         F.length(F.array_join(words, "")).alias("word_chars"), F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         F.array_sort(F.coalesce(windows, F.array().cast("array<struct<name:bigint,place:int>>"))).alias("windows"))
     counts = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines"]
-    return rows.select("doc_id", "lang", "source", *(F.col(c).cast("bigint").alias(c) for c in counts),
+    return rows.select("doc_id", "lang", "source", "text_id", *(F.col(c).cast("bigint").alias(c) for c in counts),
                        _repeated_words(F.col("windows"), F.col("windows")).cast("bigint").alias("n_repeat_words"))
 
 
@@ -101,7 +101,8 @@ def group_limits(rows: DataFrame, limits: Limits) -> DataFrame:
 
     Where a group's median lies within the limit of its language, the group's limit is that one
     at most; likewise for languages and all documents. A group whose median lies beyond is
-    different as a whole, and keeps its own limit.
+    different as a whole, and has a limit of its own. The fewer documents a group has, the more
+    its limit is drawn to the wider group's.
     """
     groups = rows.where(~base_failed()).groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(n, limits.sketch_k).alias(n) for n in MEASURES))
@@ -122,16 +123,16 @@ def group_limits(rows: DataFrame, limits: Limits) -> DataFrame:
     joined = own.join(by_lang, own["lang"].eqNullSafe(by_lang["_lang"])).join(everything, "every")
 
     def bounded(prefix: str, name: str, wider: Column) -> Column:
-        most = F.col(f"{prefix}_{name}")
-        return F.when(F.col(f"{prefix}_n") < limits.group_rows, wider).when(
-            F.col(f"{prefix}_{name}_middle") <= wider, F.least(most, wider)).otherwise(most)
+        most, n = F.col(f"{prefix}_{name}"), F.col(f"{prefix}_n")
+        most = F.when(F.col(f"{prefix}_{name}_middle") <= wider, F.least(most, wider)).otherwise(most)
+        return (most * n + wider * limits.group_rows) / (n + limits.group_rows)
 
     return joined.select("lang", "source", *(
         bounded("own", n, bounded("lang", n, F.col(f"all_{n}"))).alias(f"most_{n}") for n in MEASURES))
 
 
-def judge(df: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """The counts of ``measure`` for every row, with ``base_failed`` and ``kept``.
+def _judged(df: DataFrame, limits: Limits) -> DataFrame:
+    """The columns of ``measure`` for every row, with ``base_failed`` and ``kept``.
 
     ``kept`` is false where a base rule fails or a measure is far beyond its group's limit. Null
     languages and sources are groups of their own. Measures are stored once in the checkpoint
@@ -145,11 +146,24 @@ def judge(df: DataFrame, limits: Limits = Limits()) -> DataFrame:
     for name, (count, whole, unit) in MEASURES.items():
         allowed = F.col(f"most_{name}") * F.greatest(whole, F.lit(1))
         far_out = far_out | F.coalesce(F.col(count) - allowed > limits.noise * F.sqrt(unit * (allowed + unit)), F.lit(False))
-    return joined.withColumn("base_failed", base_failed()).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~far_out).alias("kept"))
+    return joined.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & ~far_out)
+
+
+def judge(df: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The counts of every row of ``df``, whether a base rule fails, and whether the text is kept:
+    no base rule fails and no measure is far beyond its group's limit. Null texts have no words and fail."""
+    return _judged(df, limits).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                      "base_failed", "kept")
 
 
 def keep_good(df: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """The rows of ``df`` that ``judge`` keeps, unchanged. Rows with a null doc_id stay."""
-    return df.join(judge(df, limits).where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(df.columns)
+    """The rows of ``df`` that ``judge`` keeps, unchanged. Rows with a null doc_id stay. Of
+    different texts that share an id, only those that fail go."""
+    def text_in_group(text: Column) -> Column:
+        return F.struct("doc_id", text.alias("text_id"), F.coalesce("lang", F.lit("")).alias("lang"),
+                        F.coalesce("source", F.lit("")).alias("source"))
+
+    gone = _judged(df, limits).where(~F.col("kept") & F.col("doc_id").isNotNull()).select(
+        text_in_group(F.col("text_id")).alias("gone")).distinct()
+    rows = df.select(text_in_group(F.xxhash64(F.coalesce("text", F.lit("")))).alias("of"), F.struct(*df.columns).alias("row"))
+    return rows.join(gone, F.col("of") == F.col("gone"), "left_anti").select("row.*")
