@@ -21,7 +21,7 @@ from staylake.plans import (analyses, audit, checks, clean, history, incremental
 from staylake.plans.warehouse import CURRENT_RUN, FIRST_RUN, NEXT_RUN, Sources, Warehouse
 from staylake.sources import extracts, layout, lookups
 from staylake.sources.schemas import LISTING_SCRAPES
-from staylake.sources.tables import GenerationStore, ensure_checkpoint_dir, new_run_dir, read_table
+from staylake.sources.tables import GenerationStore, ensure_checkpoint_dir, new_run_dir, read_table, write_parquet
 from staylake.streaming import listings as streams
 
 
@@ -156,8 +156,17 @@ def dim_suburb(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_listing(spark: SparkSession, root: str) -> DataFrame:
-    """Listing fact over current listing versions."""
-    return _warehouse(spark, root).fact_listing
+    """Listing fact over current listing versions, written after the dimensions it reads."""
+    w, run = _warehouse(spark, root), new_run_dir(spark, "fact_listing")
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        write_parquet(df, f"{run}/{name}")
+        return spark.read.parquet(f"{run}/{name}")
+
+    listings = stored("history_listings", w.history_listings)
+    stored("dim_listing", star.dim_listing(listings))
+    hosts, areas = stored("dim_host", w.dim_host), stored("dim_lga", w.dim_lga)
+    return stored("fact_listing", star.fact_listing(star.fact_listing_wide(listings, hosts, areas, w.deduplicated)))
 
 
 def census_economics(spark: SparkSession, root: str) -> DataFrame:
@@ -547,16 +556,14 @@ def merge_listing_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Bring the stored neighbourhood mart up to date after new extract rows
-    land, recomputing only the months they change."""
-    run = new_run_dir(spark, "incremental_mart_refresh")
-    store = GenerationStore(spark, f"{run}/mart")
+    """Bring the stored neighbourhood mart up to date after new extract rows land,
+    recomputing only the neighbourhood-months they can change."""
+    store = GenerationStore(spark, f"{new_run_dir(spark, 'incremental_mart_refresh')}/mart")
     src = Sources.read(spark, root)
-    old = incremental.warehouse_over(src, src.listings, CURRENT_RUN)
-    store.write(marts.mart_listing_neighbourhood(old.fact_wide))
+    ensure_checkpoint_dir(spark)
+    store.write(marts.mart_listing_neighbourhood(incremental.warehouse_over(src, src.listings, CURRENT_RUN).fact_wide))
     new_rows = _new_extract_rows(spark, root).checkpoint()
-    new = incremental.warehouse_over(src, src.listings.unionByName(new_rows), CURRENT_RUN)
-    return store.write(incremental.refresh_neighbourhood_mart(store.read(), old, new, new_rows))
+    return store.write(incremental.refresh_neighbourhood_mart(store.read(), src, new_rows, CURRENT_RUN))
 
 
 # lookup tables and keyed gold layout
