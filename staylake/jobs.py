@@ -89,12 +89,7 @@ def history_hosts(spark: SparkSession, root: str) -> DataFrame:
 
 def history_listings(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 listing scrape history after the two warehouse runs."""
-    w = _stored_warehouse(spark, root, "history_listings")
-    for _, rows in history.rows_seen_by_runs(w.src.listings, w.run_times):
-        from staylake.operators.scd2 import assert_unique_keys
-
-        assert_unique_keys(history.listing_batch(rows), clean.LISTING_KEY)
-    return w.history_listings
+    return _stored_warehouse(spark, root, "history_listings").history_listings
 
 
 def history_lga(spark: SparkSession, root: str) -> DataFrame:

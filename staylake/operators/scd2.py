@@ -129,14 +129,20 @@ def replay_runs(
     key_text: str,
     history: DataFrame | None = None,
     store=None,
+    unique: bool = False,
 ) -> DataFrame:
     """Apply several runs in order, each on the history the previous one left.
 
+    A batch that holds a key twice, or a NULL key, is rejected before it changes the
+    history. ``unique`` says that batches were grouped by their key and need no check.
+
     ``store``, when given, is called with (run_ts, history) after each run and
     returns the history as read back, so that each run reads what the previous
     run wrote.
     """
     for run_ts, batch in runs:
+        if not unique:
+            assert_unique_keys(batch, keys)
         history = merge_versions(history, batch, keys, tracked, key_text, run_ts)
         if store is not None:
             history = store(run_ts, history)

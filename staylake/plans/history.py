@@ -63,7 +63,7 @@ def suburb_batch(clean_suburbs: DataFrame) -> DataFrame:
 def history_hosts(runs: Sequence[tuple[str, DataFrame]], history: DataFrame | None = None, store=None) -> DataFrame:
     """Host history over runs of (run time, raw rows seen)."""
     batches = [(ts, host_batch(rows)) for ts, rows in runs]
-    return replay_runs(batches, ["host_id"], HOST_TRACKED, "host_id", history, store)
+    return replay_runs(batches, ["host_id"], HOST_TRACKED, "host_id", history, store, unique=True)
 
 
 def history_listings(runs: Sequence[tuple[str, DataFrame]], history: DataFrame | None = None, store=None) -> DataFrame:
@@ -74,7 +74,7 @@ def history_listings(runs: Sequence[tuple[str, DataFrame]], history: DataFrame |
     gave it.
     """
     batches = [(ts, listing_batch(rows)) for ts, rows in runs]
-    return replay_runs(batches, LISTING_KEY, LISTING_TRACKED, "surrogate_key", history, store)
+    return replay_runs(batches, LISTING_KEY, LISTING_TRACKED, "surrogate_key", history, store, unique=True)
 
 
 def history_lga(runs: Sequence[tuple[str, DataFrame]], history: DataFrame | None = None, store=None) -> DataFrame:

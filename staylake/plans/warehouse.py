@@ -143,7 +143,7 @@ class Warehouse:
             else:
                 batches.append((ts, history.listing_batch(rows)))
         return replay_runs(batches, clean.LISTING_KEY, history.LISTING_TRACKED, "surrogate_key",
-                           store=self._store("history_listings"))
+                           store=self._store("history_listings"), unique=True)
 
     @cached_property
     def history_lga(self) -> DataFrame:

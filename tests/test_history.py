@@ -2,13 +2,12 @@
 history dated by scrape date."""
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from staylake import jobs
-from staylake.operators.scd2 import assert_unique_keys, merge_versions
+from staylake.operators.scd2 import merge_versions, replay_runs
 from staylake.plans import clean
 
 T = ["2021-01-01 00:00:00", "2021-02-01 00:00:00", "2021-03-01 00:00:00", "2021-04-01 00:00:00"]
@@ -40,8 +39,9 @@ def test_scenario(spark):
     assert h.count() == 8 and h.where("valid_to is null").count() == 4
     assert h.where("k = 1").select("scd_id").distinct().count() == 3
 
+    twice = batch(spark, [(1, "a"), (1, "z")])
     with pytest.raises(ValueError):
-        assert_unique_keys(batch(spark, [(1, "a"), (1, "z")]), ["k"])
+        replay_runs([(T[3], twice)], ["k"], ["v"], "k", h)
 
 
 def test_closed_versions_end_when_the_next_opens(spark):
