@@ -25,6 +25,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from staylake.llm.hashing import SpanHash
 
@@ -57,6 +58,74 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def spread(at: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of many ranges, given by start and length, end to end."""
+    ends = np.cumsum(lengths)
+    return np.repeat(at - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
+class KnownWords:
+    """Encodings of words by the words' hashes, looked up for a whole slice of text at once.
+
+    Entries are numbered from 1; an open-addressed table holds the number for each hash.
+    When it grows beyond ``KNOWN_WORDS``, the half that was used most stays.
+    """
+
+    def __init__(self):
+        self.names, self.at, self.size, self.uses = (np.zeros(1, t) for t in (np.uint64, np.int64, np.int64, np.int64))
+        self.tokens = np.zeros(0, np.uint32)
+        self._number(1 << 16)
+
+    def _number(self, slots: int) -> None:
+        self.slots, self.shift = np.zeros(slots, np.int32), np.uint64(65 - slots.bit_length())
+        self._place(np.arange(1, len(self.names)))
+
+    def _place(self, entries: np.ndarray) -> None:
+        at = (self.names[entries] >> self.shift).astype(np.int64)
+        while len(entries):
+            free = self.slots[at] == 0
+            self.slots[at[free]] = entries[free]
+            left = self.slots[at] != entries  # taken by another word
+            entries, at = entries[left], (at[left] + 1) & (len(self.slots) - 1)
+
+    def find(self, names: np.ndarray) -> np.ndarray:
+        """Entry numbers of the words with these hashes, 0 for unknown ones."""
+        at = (names >> self.shift).astype(np.int64)
+        found = self.slots[at]
+        wrong = np.flatnonzero((self.names[found] != names) & (found != 0))
+        at = at[wrong]
+        while len(wrong):
+            at = (at + 1) & (len(self.slots) - 1)
+            found[wrong] = self.slots[at]
+            still = (self.names[found[wrong]] != names[wrong]) & (found[wrong] != 0)
+            wrong, at = wrong[still], at[still]
+        return found
+
+    def add(self, names: np.ndarray, encoded: list[tuple[int, ...]]) -> None:
+        """Adds words that are not known yet. Numbers of others stay as they are."""
+        size = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        first = len(self.names)
+        self.at = np.append(self.at, len(self.tokens) + np.cumsum(size) - size)
+        self.tokens = np.append(self.tokens, np.fromiter(chain.from_iterable(encoded), np.uint32, int(size.sum())))
+        self.names, self.size = np.append(self.names, names), np.append(self.size, size)
+        self.uses = np.append(self.uses, np.zeros(len(names), np.int64))
+        if 2 * len(self.names) > len(self.slots):
+            self._number(1 << (4 * len(self.names)).bit_length() - 1)
+        else:
+            self._place(np.arange(first, len(self.names)))
+
+    def forget(self) -> None:
+        """Drops the words used least once there are too many. Changes the numbers."""
+        if len(self.names) <= KNOWN_WORDS:
+            return
+        kept = np.sort(np.argpartition(-self.uses[1:], KNOWN_WORDS // 2)[:KNOWN_WORDS // 2]) + 1
+        kept = np.append(0, kept)
+        self.tokens = self.tokens[spread(self.at[kept], self.size[kept])]
+        self.names, self.size, self.uses = self.names[kept], self.size[kept], self.uses[kept] // 2
+        self.at = np.cumsum(self.size) - self.size
+        self._number(len(self.slots))
+
+
 class BpeCodec:
     """Encoder and decoder for one vocabulary file (given as its JSON text)."""
 
@@ -99,7 +168,7 @@ class BpeCodec:
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.classes = _char_classes()
         self.spans = SpanHash(0x110000)
-        self.known: dict[int, tuple[int, ...]] = {}
+        self.known = KnownWords()
         self.fits: dict[int, bool] = {}
 
     # -- one word -----------------------------------------------------------
@@ -189,28 +258,24 @@ class BpeCodec:
         if self.folds:
             real &= kind[begin] != SPACE
         begin, stop = begin[real], stop[real]
-        names, first, which = np.unique(self.spans(points, begin, stop), return_index=True, return_inverse=True)
-        names, known = names.tolist(), self.known
-        new = {}
-        for k, name in enumerate(names):
-            if name not in known:
-                word = joined[begin[first[k]]:stop[first[k]]].encode("utf-8", "surrogatepass").decode("latin-1")
+        names, known = self.spans(points, begin, stop), self.known
+        known.forget()
+        words = known.find(names)
+        unknown = np.flatnonzero(words == 0)
+        if len(unknown):
+            fresh, first = np.unique(names[unknown], return_index=True)
+            first = unknown[first]
+            new = {}
+            for name, start, end in zip(fresh.tolist(), begin[first].tolist(), stop[first].tolist()):
+                word = joined[start:end].encode("utf-8", "surrogatepass").decode("latin-1")
                 new[word[:-1] + chr(ord(word[-1]) + 256) if self.word_end else word] = name
-        if len(known) + len(new) > KNOWN_WORDS:
-            keep = [(name, known[name]) for name in names if name in known]
-            known.clear()
-            known.update(keep)
-        for word, tokens in self.encode_words(new):
-            known[new[word]] = tokens
-        encoded = [known[name] for name in names]
-        size = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(size.sum()))
-        at = np.cumsum(size) - size
-        lengths = size[which]
-        total = np.concatenate([[0], np.cumsum(lengths)])
-        index = np.repeat(at[which] - total[:-1], lengths) + np.arange(total[-1])
-        bounds = total[np.searchsorted(begin, ends)]
-        return flat[index], np.diff(bounds, prepend=0)
+            encoded = [*self.encode_words(new)]
+            known.add(np.array([new[word] for word, _ in encoded], np.uint64), [tokens for _, tokens in encoded])
+            words[unknown] = known.find(names[unknown])
+        known.uses += np.bincount(words, minlength=len(known.uses))
+        lengths = known.size[words]
+        total = np.append(0, np.cumsum(lengths))
+        return known.tokens[spread(known.at[words], lengths)], np.diff(total[np.searchsorted(begin, ends)], prepend=0)
 
     def _fold(self, text: str) -> str:
         # A capital sigma folds alike at a word's end and within it.
@@ -266,14 +331,28 @@ class BpeCodec:
         return text[:-1] if self.word_end and text.endswith(" ") else text
 
 
-_codecs: dict[str, BpeCodec] = {}
+class LibraryWordCodec(BpeCodec):
+    """The same codec with each distinct word encoded by the ``tokenizers`` library. Takes a
+    third of the time where most words are new."""
+
+    def __init__(self, vocabulary: str):
+        super().__init__(vocabulary)
+        self.model = Tokenizer.from_str(vocabulary).model
+        self.letters = {b + end: letter for letter, b in _byte_letters().items() for end in (0, 256)}
+
+    def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
+        for word in words:
+            yield word, tuple([t.id for t in self.model.tokenize(word.translate(self.letters))])
+
+
+_codecs: dict[tuple[type, str], BpeCodec] = {}
 
 
-def codec_for(vocabulary: str) -> BpeCodec:
+def codec_for(vocabulary: str, kind: type[BpeCodec] = BpeCodec) -> BpeCodec:
     """The codec of a vocabulary's JSON text, kept for a Python worker's later tasks."""
-    key = hashlib.sha256(vocabulary.encode()).hexdigest()
+    key = kind, hashlib.sha256(vocabulary.encode()).hexdigest()
     if key not in _codecs:
-        _codecs[key] = BpeCodec(vocabulary)
+        _codecs[key] = kind(vocabulary)
     return _codecs[key]
 
 

@@ -22,12 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.llm.bpe import codec_for, read_vocabulary
+from staylake.llm.bpe import LibraryWordCodec, codec_for, read_vocabulary, spread
 from staylake.llm.hashing import mix
 from staylake.sources.tables import new_run_dir
 
 # Documents sampled for each shard to find where to cut.
 SAMPLED_PER_SHARD = 200
+# Tokens whose terms are counted at a time, to bound a task's memory.
+COUNTED_TOKENS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ def _encoded(df: DataFrame, vocabulary: str, end_id: int, kind: str) -> DataFram
     source = df.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = codec_for(source.value)
+        codec = codec_for(source.value, LibraryWordCodec)
         for batch in batches:
             tokens = [np.append(t, end_id).astype(kind).tobytes() for t in codec.encode(t.as_py() for t in batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary())], ["doc_id", "tokens"])
@@ -52,11 +54,26 @@ def _encoded(df: DataFrame, vocabulary: str, end_id: int, kind: str) -> DataFram
     return df.select(df["doc_id"].cast("bigint").alias("doc_id"), df["text"]).mapInArrow(run, "doc_id bigint, tokens binary")
 
 
-def term_counts(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different token ids of a document, ascending, and how often each occurs."""
-    ordered = np.sort(tokens)
-    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    return ordered[first].astype(np.int64), np.diff(first, append=len(ordered))
+def term_counts(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For documents given end to end: (document, token id, how often), in this order."""
+    keys = np.repeat(np.arange(len(sizes), dtype=np.uint64) << np.uint64(32), sizes) | tokens.astype(np.uint64)
+    keys.sort()
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    own = keys[first]
+    return ((own >> np.uint64(32)).astype(np.int64), (own & np.uint64(0xFFFFFFFF)).astype(np.int64),
+            np.diff(first, append=len(keys)))
+
+
+def _slices(column: pa.Array, kind: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The tokens of a binary column end to end, and their number in each row, a slice at a time."""
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+    ends, data, at = ends.astype(np.int64), column.buffers()[2], 0
+    while at < len(column):
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] + COUNTED_TOKENS * np.dtype(kind).itemsize)))
+        to = min(to, len(column))
+        sizes = np.diff(ends[at:to + 1]) // np.dtype(kind).itemsize
+        yield np.frombuffer(data, kind, int(sizes.sum()), int(ends[at])), sizes
+        at = to
 
 
 def _document_frequencies(encoded: DataFrame, kind: str) -> DataFrame:
@@ -66,13 +83,10 @@ def _document_frequencies(encoded: DataFrame, kind: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, documents, total = np.zeros(0, np.int64), 0, 0
         for batch in batches:
-            for tokens in batch.column(0):
-                own = np.frombuffer(tokens.as_py(), kind)
-                terms, _ = term_counts(own)
-                if terms[-1] >= len(found):
-                    found = np.pad(found, (0, int(terms[-1]) + 1))
-                found[terms] += 1
-                documents, total = documents + 1, total + len(own)
+            for tokens, sizes in _slices(batch.column(0), kind):
+                own = np.bincount(term_counts(tokens, sizes)[1], minlength=len(found))
+                own[:len(found)] += found
+                found, documents, total = own, documents + len(sizes), total + len(tokens)
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(found[used], documents)),
                                           pa.array(np.append(np.zeros(len(used), np.int64), total))],
@@ -82,8 +96,8 @@ def _document_frequencies(encoded: DataFrame, kind: str) -> DataFrame:
     return counts.groupBy("token").agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
 
 
-def term_weights(own: np.ndarray, often: np.ndarray, length: int, idf: np.ndarray, mean_tokens: float, packing: Packing) -> np.ndarray:
-    """BM25 weights of a document's terms."""
+def term_weights(own: np.ndarray, often: np.ndarray, length: np.ndarray, idf: np.ndarray, mean_tokens: float, packing: Packing) -> np.ndarray:
+    """BM25 weights of terms in documents of these lengths."""
     norm = packing.k1 * (1 - packing.b + packing.b * length / mean_tokens)
     return idf[own] * often * (packing.k1 + 1) / (often + norm)
 
@@ -102,67 +116,72 @@ class ContentOrder:
         self.idf, self.mean_tokens, self.packing = idf, mean_tokens, packing
         hashes = mix(np.arange(1, len(idf) + 1, dtype=np.uint64))
         self.draws = -np.log(((hashes >> np.uint64(11)).astype(float) + 0.5) / (1 << 53))
-        self.names = (mix(hashes) >> np.uint64(48)).tolist()
-
-    def place(self, doc_id: int | None, tokens: np.ndarray) -> int:
-        own, often = term_counts(tokens)
-        ranks = self.draws[own] / term_weights(own, often, len(tokens), self.idf, self.mean_tokens, self.packing) ** 2
-        if len(own) > self.TERMS:
-            first = np.argpartition(ranks, self.TERMS)[:self.TERMS]
-            own, ranks = own[first], ranks[first]
-        names = [self.names[t] for t in own[np.argsort(ranks)].tolist()] + [0] * (self.TERMS - len(own))
-        place = 0
-        for name in names:
-            place = place << 16 | name
-        return (place << 16 | zlib.crc32(str(doc_id).encode()) >> 16) - (1 << 63)  # fits a bigint
+        self.names = mix(hashes) >> np.uint64(48)
+
+    def places(self, doc_ids: list[int | None], tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """A bigint for each of some documents, given end to end."""
+        document, own, often = term_counts(tokens, sizes)
+        ranks = self.draws[own] / term_weights(own, often, sizes[document], self.idf, self.mean_tokens, self.packing) ** 2
+        begin = np.searchsorted(document, np.arange(len(sizes)))
+        place = np.zeros(len(sizes), np.uint64)
+        for _ in range(self.TERMS):
+            least = np.minimum.reduceat(ranks, begin)
+            chosen = np.flatnonzero((ranks == least[document]) & np.isfinite(ranks))
+            which, first = np.unique(document[chosen], return_index=True)
+            names = np.zeros(len(sizes), np.uint64)
+            names[which] = self.names[own[chosen[first]]]
+            place = place << np.uint64(16) | names
+            ranks[chosen[first]] = np.inf
+        ids = np.array([zlib.crc32(str(i).encode()) >> 16 for i in doc_ids], np.uint64)
+        return ((place << np.uint64(16) | ids) ^ np.uint64(1 << 63)).view(np.int64)
 
 
 class LexicalIndex:
     """BM25 over the token ids of one shard's documents.
 
     Terms that more than one document in ``DENSE`` has are kept as rows of weights for all
-    documents, which add up faster than lists. They take at most twice the room of the lists.
+    documents, which add up faster than lists. Their part of all scores is one matrix product,
+    or one product a seed where a shard is so large that the matrix would not fit.
     """
 
     DENSE = 8
+    WHOLE = 8192
 
     def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_tokens: float, packing: Packing):
         self.idf, self.packing, self.size = idf, packing, len(documents)
-        terms, numbers, weights = [], [], []
-        self.queries = []
-        for k, tokens in enumerate(documents):
-            own, often = term_counts(tokens)
-            weight = term_weights(own, often, len(tokens), idf, mean_tokens, packing)
-            terms.append(own)
-            numbers.append(np.full(len(own), k))
-            weights.append(weight)
-            self.queries.append(own[own != packing.end_id])
-        term = np.concatenate(terms)
-        order = np.argsort(term, kind="stable")
-        self.numbers, self.weights = np.concatenate(numbers)[order], np.concatenate(weights)[order]
-        often = np.bincount(term, minlength=len(idf))
-        self.ends = np.cumsum(often)
-        frequent = np.flatnonzero(often * self.DENSE > self.size)
-        self.row = np.full(len(idf), -1)
-        self.row[frequent] = np.arange(len(frequent))
+        sizes = np.fromiter(map(len, documents), np.int64, len(documents))
+        numbers, terms, often = term_counts(np.concatenate(documents), sizes)
+        weights = term_weights(terms, often, sizes[numbers], idf, mean_tokens, packing)
+        order = np.argsort(terms, kind="stable")
+        self.numbers, self.weights = numbers[order], weights[order]
+        documents_with = np.bincount(terms, minlength=len(idf))
+        self.ends = np.cumsum(documents_with)
+        frequent = np.flatnonzero(documents_with * self.DENSE > self.size)
+        row = np.full(len(idf), -1)
+        row[frequent] = np.arange(len(frequent))
+        asked = terms != packing.end_id
+        dense, rare = row[terms] >= 0, asked & (row[terms] < 0)
         self.dense = np.zeros((len(frequent), self.size), np.float32)
-        for k, t in enumerate(frequent.tolist()):
-            self.dense[k, self.numbers[self._span(t)]] = self.weights[self._span(t)]
-
-    def _span(self, term: int) -> slice:
-        return slice(self.ends[term - 1] if term else 0, self.ends[term])
+        self.dense[row[terms[dense]], numbers[dense]] = weights[dense]
+        self.asks = np.zeros((self.size, len(frequent)), np.float32)
+        self.asks[numbers[dense & asked], row[terms[dense & asked]]] = 1
+        self.shared = self.asks @ self.dense if self.size <= self.WHOLE else None
+        self.rare = np.split(terms[rare], np.searchsorted(numbers[rare], np.arange(1, self.size)))
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
         """Unused documents that share a term with the seed, best first, scored with all its terms."""
-        own = self.queries[seed]
-        rows = self.row[own]
-        scores = self.dense[rows[rows >= 0]].sum(axis=0, dtype=np.float32).astype(float)
-        spans = [self._span(t) for t in own[rows < 0].tolist()]
-        if spans:
-            scores += np.bincount(np.concatenate([self.numbers[s] for s in spans]),
-                                  np.concatenate([self.weights[s] for s in spans]), self.size)
+        scores = self.asks[seed] @ self.dense if self.shared is None else self.shared[seed]
+        rare = self.rare[seed]
+        if len(rare):
+            begin = np.where(rare > 0, self.ends[rare - 1], 0)
+            at = spread(begin, self.ends[rare] - begin)
+            scores = scores + np.bincount(self.numbers[at], self.weights[at], self.size)
         found = np.flatnonzero((scores > 0) & unused)
-        return found[np.argsort(-scores[found], kind="stable")]
+        # Score and number in one integer: equal scores stay in order.
+        bits = self.size.bit_length()
+        keys = (scores[found] * -(1 << 20)).astype(np.int64) << bits | found
+        keys.sort()
+        return keys & ((1 << bits) - 1)
 
 
 def plan_windows(index: LexicalIndex, sizes: list[int], window: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -202,7 +221,11 @@ def _dealt(encoded: DataFrame, kind: str, documents: int, order: ContentOrder) -
     sent = encoded.sparkSession.sparkContext.broadcast(order)
 
     def places(batch: pa.RecordBatch) -> np.ndarray:
-        return np.array([sent.value.place(i.as_py(), np.frombuffer(t.as_py(), kind)) for i, t in zip(*batch.columns)], np.int64)
+        ids, found, at = batch.column(0).to_pylist(), [np.zeros(0, np.int64)], 0
+        for tokens, sizes in _slices(batch.column(1), kind):
+            found.append(sent.value.places(ids[at:at + len(sizes)], tokens, sizes))
+            at += len(sizes)
+        return np.concatenate(found)
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

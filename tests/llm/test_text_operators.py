@@ -42,6 +42,17 @@ def test_long_texts_are_encoded_in_pieces(vocabularies, monkeypatch):
         assert [*codec.encode([text, None, text])][2].tolist() == reference.encode(text, add_special_tokens=False).ids
 
 
+def test_words_are_encoded_alike_after_others_were_forgotten(vocabularies, monkeypatch):
+    monkeypatch.setattr(bpe, "SLICE_CHARS", 200)
+    monkeypatch.setattr(bpe, "KNOWN_WORDS", 30)
+    rows = ODD + texts(8, 60) * 2
+    for name in ("byte_bpe_50k", "word_bpe_49k"):
+        reference, source = Tokenizer.from_file(vocabularies(name)), bpe.read_vocabulary(vocabularies(name))
+        expected = [reference.encode(text or "", add_special_tokens=False).ids for text in rows]
+        for kind in (bpe.BpeCodec, bpe.LibraryWordCodec):
+            assert [t.tolist() for t in kind(source).encode(rows)] == expected
+
+
 def test_near_duplicates_equal_brute_force(documents):
     rng, rows = random.Random(3), []
     for text in texts(2, 25, 120) + ["one two", "ONE two", "solo"]:
@@ -199,6 +210,28 @@ def test_neighbours_are_scored_with_all_terms():
     assert packing.LexicalIndex(common, idf, 3, packing.Packing()).neighbours(0, np.arange(3) != 0).tolist() == [2, 1]
 
 
+def test_neighbours_are_in_the_order_of_their_bm25_scores(monkeypatch):
+    rng = np.random.default_rng(5)
+    documents = [(rng.zipf(1.3, rng.integers(1, 80)) % 300).astype(np.uint16) for _ in range(60)]
+    found = np.bincount(np.concatenate([np.unique(d) for d in documents]), minlength=300)
+    idf, mean = np.log1p((60 - found + 0.5) / (found + 0.5)), np.mean([*map(len, documents)])
+
+    def score(seed, other):
+        often = Counter(documents[other].tolist())
+        norm = 1.2 * (0.25 + 0.75 * len(documents[other]) / mean)
+        return sum(idf[t] * often[t] * 2.2 / (often[t] + norm) for t in set(documents[seed].tolist()) & set(often) - {1})
+
+    for whole in (8192, 10):
+        monkeypatch.setattr(packing.LexicalIndex, "WHOLE", whole)
+        index = packing.LexicalIndex(documents, idf, mean, packing.Packing())
+        for seed in range(60):
+            unused = rng.random(60) < 0.7
+            got = index.neighbours(seed, unused).tolist()
+            scores = [score(seed, k) for k in got]
+            assert {*got} == {k for k in range(60) if unused[k] and score(seed, k) > 0}
+            assert all(a > b - 1e-4 for a, b in zip(scores, scores[1:]))
+
+
 def test_lexical_neighbours_share_a_shard(documents, vocabularies):
     # Made-up topics with words of their own; every text stands there twice.
     topics = [texts(20 + k, 20, 60, 40) for k in range(12)]
