@@ -14,6 +14,9 @@ without a match there are compared with all.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,9 @@ from staylake.sources.tables import new_run_dir, write_parquet
 GAP = r"[\x20\x09-\x0D]+"
 # Words are counted in so many buckets to tell rare from frequent ones.
 BUCKET_BITS = 18
+# The joins on rare words, which shuffle most, take one part of all words after the other. So
+# their shuffle files take a quarter of the room.
+WORD_PARTS = 4
 PLACE = ("doc_id", "text_id", "line_no")
 
 
@@ -78,9 +84,10 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
         write_parquet(rows, f"{folder}/{name}")
         return texts.sparkSession.read.parquet(f"{folder}/{name}")
 
-    def matches(pairs: DataFrame, name: str) -> DataFrame:
-        """The later lines of those ``pairs`` that match word by word."""
-        pairs = stored(pairs.select("line", "earlier").distinct(), f"{name}_pairs")
+    def matches(pairs_of: Callable[[int], DataFrame], name: str) -> DataFrame:
+        """The later lines of those pairs, found for each part of the words, that match word by word."""
+        parts = [stored(pairs_of(part).distinct(), f"{name}_pairs_{part}") for part in range(WORD_PARTS)]
+        pairs = reduce(DataFrame.union, parts).distinct()
         lines = pairs.select("line").union(pairs.select("earlier")).distinct()
         wanted = stored(different.select("line", *PLACE).join(lines, "line").groupBy("doc_id", "text_id").agg(
             F.collect_list(F.struct("line", "line_no")).alias("wanted")), f"{name}_places")
@@ -98,9 +105,10 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
     distinct_lines = stored(lines.groupBy("line").agg(F.min(F.struct(*PLACE, "n", "odd", "prefix")).alias("first"))
                             .select("line", "first.*"), "different")
 
-    def rare_words(rows: DataFrame) -> DataFrame:
-        return rows.select(F.struct("doc_id", "line_no", "line", "n", "odd").alias("of"),
-                           F.posexplode("prefix").alias("at", "word"))
+    def rare_words(rows: DataFrame, part: int) -> DataFrame:
+        words = rows.select(F.struct("doc_id", "line_no", "line", "n", "odd").alias("of"),
+                            F.posexplode("prefix").alias("at", "word"))
+        return words.where(F.pmod("word", F.lit(WORD_PARTS)) == part)
 
     def alike(a: Column, b: Column) -> Column:
         total = a["n"] + b["n"]
@@ -112,15 +120,23 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
     pair = this["line"].alias("line"), other["line"].alias("earlier")
     # A set so small that one word more or less is too much only matches its equals.
     different = distinct_lines.where(F.col("n") * 100 >= (F.col("n") + 1) * percent)
-    entries = rare_words(different)
-    firsts = entries.groupBy("word").agg(F.min("of").alias("other"), F.count("*").alias("lines")).where("lines > 1").drop("lines")
-    near_first = matches(entries.join(firsts, "word").where((other < this) & alike(this, other)).select(*pair), "near_first")
-
-    others = entries.select("word", F.col("of").alias("other"), F.col("at").alias("other_at"))
-    most = F.least(this["n"] - F.col("at"), other["n"] - F.col("other_at"))  # words that can still be common
-    near_others = matches(rare_words(different.join(near_first, "line", "left_anti")).join(others, "word").where(
-        (other < this) & alike(this, other)
-        & (most * (100 + percent) >= (this["n"] + other["n"]) * percent)).select(*pair), "near_others")
+
+    def pairs_with_first(part: int) -> DataFrame:
+        entries = rare_words(different, part)
+        firsts = entries.groupBy("word").agg(F.min("of").alias("other"), F.count("*").alias("lines")).where("lines > 1")
+        return entries.join(firsts, "word").where((other < this) & alike(this, other)).select(*pair)
+
+    near_first = matches(pairs_with_first, "near_first")
+
+    def pairs_with_others(part: int) -> DataFrame:
+        others = rare_words(different, part).select("word", F.col("of").alias("other"), F.col("at").alias("other_at"))
+        most = F.least(this["n"] - F.col("at"), other["n"] - F.col("other_at"))  # words that can still be common
+        rest = rare_words(different, part).join(near_first, this["line"] == near_first["line"], "left_anti")
+        return rest.join(others, "word").where(
+            (other < this) & alike(this, other)
+            & (most * (100 + percent) >= (this["n"] + other["n"]) * percent)).select(*pair)
+
+    near_others = matches(pairs_with_others, "near_others")
 
     later = near_first.union(near_others).withColumn("later", F.lit(True))
     first = distinct_lines.select("line", F.struct(*PLACE).alias("first")).join(later, "line", "left")
