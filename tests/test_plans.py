@@ -57,3 +57,8 @@ WINDOWED_JOBS = [
 def test_windows_are_partitioned(spark, sf0001, name):
     text = plan_text(getattr(jobs, name)(spark, sf0001))
     assert "Window" in text and "SinglePartition" not in text, name
+
+
+@pytest.mark.parametrize("name", ["price_change_events", "price_outlier_flags", "room_type_mix_by_area"])
+def test_unread_columns_are_not_deduplicated(spark, sf0001, name):
+    assert "review_scores_rating" not in plan_text(getattr(jobs, name)(spark, sf0001))
