@@ -62,3 +62,16 @@ def test_windows_are_partitioned(spark, sf0001, name):
 @pytest.mark.parametrize("name", ["price_change_events", "price_outlier_flags", "room_type_mix_by_area"])
 def test_unread_columns_are_not_deduplicated(spark, sf0001, name):
     assert "review_scores_rating" not in plan_text(getattr(jobs, name)(spark, sf0001))
+
+
+STORED_FACT_JOBS = [
+    "trailing_revenue", "age_revenue_correlation", "census_age_correlation", "revenue_gap", "top_bottom_demographics",
+    "best_listing_type", "mart_host_neighbourhood", "mart_host_home_lga", "mart_listing_neighbourhood", "mart_property_type",
+]
+
+
+@pytest.mark.parametrize("name", STORED_FACT_JOBS)
+def test_stored_fact_is_read_by_column(spark, sf0001, name):
+    text = plan_text(getattr(jobs, name)(spark, sf0001))
+    scans = [line for line in text.splitlines() if "ReadSchema" in line and "estimated_revenue" in line]
+    assert scans and not any("listing_sk" in line for line in scans), name
