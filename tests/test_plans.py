@@ -75,3 +75,7 @@ def test_stored_fact_is_read_by_column(spark, sf0001, name):
     text = plan_text(getattr(jobs, name)(spark, sf0001))
     scans = [line for line in text.splitlines() if "ReadSchema" in line and "estimated_revenue" in line]
     assert scans and not any("listing_sk" in line for line in scans), name
+
+
+def test_new_extract_rows_are_parsed_once(spark, sf0001):
+    assert "regexp_extract_all" not in plan_text(jobs._new_extract_rows(spark, sf0001))
