@@ -7,6 +7,7 @@ import io
 import pytest
 
 from staylake import jobs
+from staylake.plans import clean
 
 BATCH_JOBS = [
     "fact_listing", "mart_listing_neighbourhood", "mart_property_type", "mart_host_neighbourhood", "revenue_gap",
@@ -79,3 +80,10 @@ def test_stored_fact_is_read_by_column(spark, sf0001, name):
 
 def test_new_extract_rows_are_parsed_once(spark, sf0001):
     assert "regexp_extract_all" not in plan_text(jobs._new_extract_rows(spark, sf0001))
+
+
+def test_scrapes_are_sorted_once_after_the_shuffle(spark, sf0001):
+    text = plan_text(clean.deduplicate_scrapes(jobs._listings(spark, sf0001)))
+    tree = text.split("\n\n")[0].splitlines()
+    exchange = next(i for i, line in enumerate(tree) if "Exchange" in line)
+    assert not any("Aggregate" in line or "Sort" in line for line in tree[exchange:])
