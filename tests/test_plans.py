@@ -87,3 +87,9 @@ def test_scrapes_are_sorted_once_after_the_shuffle(spark, sf0001):
     tree = text.split("\n\n")[0].splitlines()
     exchange = next(i for i, line in enumerate(tree) if "Exchange" in line)
     assert not any("Aggregate" in line or "Sort" in line for line in tree[exchange:])
+
+
+def test_runs_of_the_listing_history_share_one_shuffle(spark, sf0001):
+    history = jobs._warehouse(spark, sf0001).history_listings
+    history.collect()
+    assert "ReusedExchange" in history._jdf.queryExecution().executedPlan().toString()
