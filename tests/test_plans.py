@@ -7,7 +7,7 @@ import io
 import pytest
 
 from staylake import jobs
-from staylake.plans import clean
+from staylake.plans import clean, star
 
 BATCH_JOBS = [
     "fact_listing", "mart_listing_neighbourhood", "mart_property_type", "mart_host_neighbourhood", "revenue_gap",
@@ -93,3 +93,10 @@ def test_runs_of_the_listing_history_share_one_shuffle(spark, sf0001):
     history = jobs._warehouse(spark, sf0001).history_listings
     history.collect()
     assert "ReusedExchange" in history._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fact_takes_reviews_stored_with_the_versions(spark, sf0001):
+    w = jobs._warehouse(spark, sf0001)
+    joined = star.fact_listing_wide(w.history_listings, w.dim_host, w.dim_lga, w.deduplicated)
+    stored = star.fact_listing_wide(star.with_reviews(w.history_listings, w.deduplicated), w.dim_host, w.dim_lga)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, joined.collect())) != []
