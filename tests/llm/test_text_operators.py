@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -126,6 +127,21 @@ def test_repeated_lines_equal_brute_force(documents):
     assert {r.doc_id: r.text for r in got.collect()} == expected
 
 
+def test_line_search_leaves_no_shuffle_files_of_stored_steps(spark, documents):
+    def shuffles():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {*re.findall(r"shuffle_(\d+)_", files.mkString(" "))}
+
+    before = shuffles()
+    line_dedup.drop_repeated_lines(documents([*enumerate(texts(3, 40))]))
+    for _ in range(50):
+        left = shuffles() - before
+        if len(left) <= 1:  # the word counts are collected, not stored
+            break
+        time.sleep(0.2)
+    assert len(left) <= 1
+
+
 def test_text_counts_equal_plain_counts(documents):
     rows = [*enumerate(ODD + texts(4, 30, 90, 12) + ["a b c\n\na b c\n#x <y>\na b c"])]
     got = {r.doc_id: r for r in quality.judge(documents(rows)).collect()}
