@@ -137,6 +137,15 @@ def test_edge_records(spark):
     assert report["c.csv"].header_valid is False
 
 
+def test_generated_parsing_code_is_short_enough_to_compile(spark, sf0001):
+    parsed = extracts.parse_records(jobs._records(spark, sf0001))
+    parsed.collect()
+    parts = parsed._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())]
+    # The JVM leaves methods of more than 8000 bytes uncompiled.
+    assert sizes and max(sizes) <= 8000
+
+
 def test_stream_ingest_appends_each_file_once(spark, sf0001):
     batch = jobs.ingest_listing_extracts(spark, sf0001)
     streamed = jobs.incremental_listing_ingest(spark, sf0001)
