@@ -87,3 +87,17 @@ def test_listing_versions_cover_every_scrape(spark, sf0001):
     v = jobs.listing_history_by_scrape_date(spark, sf0001)
     dedup = clean.deduplicate_scrapes(jobs._listings(spark, sf0001), None)
     assert v.agg(F.sum("scrapes")).first()[0] == dedup.count()
+
+
+def test_columns_without_history_follow_the_latest_batch(spark):
+    def batch(*rows):
+        return spark.createDataFrame(rows, "k long, v string, n int")
+
+    def merge(history, rows, ts):
+        return merge_versions(history, rows, ["k"], ["v"], "k", ts, latest=["n"])
+
+    first = merge(None, batch((1, "a", 1), (2, "a", 1), (3, "a", 1)), "2021-01-01 00:00:00")
+    second = merge(first, batch((1, "a", 2), (2, "b", 2), (4, "a", 2)), "2021-02-01 00:00:00")
+    found = {(r.k, r.v, r.valid_from.month, r.n) for r in second.where("valid_to is null").collect()}
+    assert found == {(1, "a", 1, 2), (2, "b", 2, 2), (3, "a", 1, None), (4, "a", 2, 2)}
+    assert [(r.k, r.v) for r in second.where("valid_to is not null").collect()] == [(2, "a")]

@@ -100,3 +100,13 @@ def test_fact_takes_reviews_stored_with_the_versions(spark, sf0001):
     joined = star.fact_listing_wide(w.history_listings, w.dim_host, w.dim_lga, w.deduplicated)
     stored = star.fact_listing_wide(star.with_reviews(w.history_listings, w.deduplicated), w.dim_host, w.dim_lga)
     assert sorted(map(str, stored.collect())) == sorted(map(str, joined.collect())) != []
+
+
+def test_versions_bring_the_latest_reviews_without_another_join(spark, sf0001):
+    w = jobs._warehouse(spark, sf0001)
+    joined = star.fact_listing_wide(w.history_listings, w.dim_host, w.dim_lga, w.deduplicated)
+    brought = star.fact_listing_wide(w.listing_versions, w.dim_host, w.dim_lga)
+    assert sorted(map(str, brought.collect())) == sorted(map(str, joined.collect())) != []
+    fact = jobs._warehouse(spark, sf0001, checkpoint_layers=False).fact_wide
+    # Two runs of listings and of hosts, then the host and the area of each listing.
+    assert fact._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 4
