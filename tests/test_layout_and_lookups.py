@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from staylake import jobs
+from staylake.operators.joins import join_lookup
 from staylake.sources import layout, lookups
 
 
@@ -50,3 +51,13 @@ def test_lookup_loading_rejects_bad_rows(spark):
 def test_load_area_reference_counts_add_up(spark, sf0001):
     for r in jobs.load_area_reference(spark, sf0001).collect():
         assert r.rows_loaded + r.rows_rejected == r.rows_read
+
+
+def test_only_lookups_proven_small_are_broadcast(spark, capsys):
+    rows = spark.range(1000)
+    keys = spark.range(0, 1000, 3)  # few bytes, as millions of keys are in a compressed file
+    for max_rows, broadcast in ((333, False), (334, True)):
+        joined = join_lookup(rows, keys, "id", "left_semi", max_rows=max_rows)
+        joined.explain()
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+        assert joined.count() == 334
