@@ -557,12 +557,14 @@ def merge_listing_current(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Bring the stored neighbourhood mart up to date after new extract rows land,
-    recomputing only the neighbourhood-months they can change."""
+    recomputing only the neighbourhood-months they can change. The latest scrapes and hosts
+    are stored beside the mart, so that the refresh doesn't look for them again."""
     store = GenerationStore(spark, f"{new_run_dir(spark, 'incremental_mart_refresh')}/mart")
     src = Sources.read(spark, root)
-    store.write(incremental.neighbourhood_mart(incremental.warehouse_over(src, src.listings, CURRENT_RUN).fact_wide))
+    latest = incremental.latest_rows(src.listings)
+    store.write(incremental.neighbourhood_mart(incremental.mart_fact(src, latest.scrapes, latest.hosts, CURRENT_RUN)))
     new_rows = _new_extract_rows(spark, root)
-    return store.write(incremental.refresh_neighbourhood_mart(store.read(), src, new_rows, CURRENT_RUN))
+    return store.write(incremental.refresh_neighbourhood_mart(store.read(), src, new_rows, CURRENT_RUN, latest))
 
 
 # lookup tables and keyed gold layout
