@@ -81,3 +81,17 @@ def test_three_refreshes_take_up_new_extracts(spark, sf0001):
     assert {run for run, _ in counts} == {FIRST_RUN, CURRENT_RUN, NEXT_RUN}
     runs = [counts[run, "history_listings"] for run in (FIRST_RUN, CURRENT_RUN, NEXT_RUN)]
     assert runs[0][0] < runs[1][0] < runs[2][0] and runs[0][1] < runs[1][1] < runs[2][1]
+
+
+def test_rows_are_counted_as_they_are_written(spark):
+    folder = new_run_dir(spark, "test_counts")
+    versions = spark.range(0, 1000, 1, 7).selectExpr("id", "CASE WHEN id % 4 = 0 THEN TIMESTAMP_NTZ'2021-10-01' END AS valid_to")
+    tables = {"versions": versions, "plain": versions.select("id").orderBy("id"), "none": versions.where("id < 0"), "nowhere": spark.range(0),
+              "once_per_key": versions.groupBy(F.expr("id % 10 AS id")).count(), "never": versions.where("false")}
+    written = {name: refresh.write_counted(df, f"{folder}/{name}") for name, df in tables.items()}
+    # Nothing is left to read when the counts are put together.
+    plan = refresh.table_counts(spark, written)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan
+    assert {tuple(r) for r in refresh.table_counts(spark, written).collect()} == {
+        ("versions", 1000, 750), ("plain", 1000, None), ("none", 0, 0), ("nowhere", 0, None), ("once_per_key", 10, None),
+        ("never", 0, 0)}
