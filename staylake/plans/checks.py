@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -20,14 +20,36 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNull())
 
 
-def check_unique(df: DataFrame, col: str) -> DataFrame:
-    """Failing values: non-NULL values seen more than once, with counts."""
-    return df.where(F.col(col).isNotNull()).groupBy(col).count().where(F.col("count") > 1)
+def null_counts(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that count the NULLs of each column, named ``null_<column>``."""
+    return [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in columns]
 
 
-def check_accepted_values(df: DataFrame, col: str, values: Sequence) -> DataFrame:
-    """Failing values: non-NULL values outside the list, with counts."""
-    return df.where(F.col(col).isNotNull() & ~F.col(col).isin(*values)).groupBy(col).count()
+def check_unique(df: DataFrame, col: str, not_null: Sequence[str] = ()) -> DataFrame:
+    """Failing values: non-NULL values seen more than once, with counts.
+
+    Columns ``not_null`` are checked in the same pass: their ``null_counts`` come with each value,
+    and so do all values, NULL included, that have any.
+    """
+    repeated = F.col(col).isNotNull() & (F.col("count") > 1)
+    if not not_null:
+        return df.where(F.col(col).isNotNull()).groupBy(col).count().where(repeated)
+    return _failing(df.groupBy(col), repeated, not_null)
+
+
+def check_accepted_values(df: DataFrame, col: str, values: Sequence, not_null: Sequence[str] = ()) -> DataFrame:
+    """Failing values: non-NULL values outside the list, with counts. Columns ``not_null`` are as
+    in ``check_unique``; the NULL value then stands for all rows that pass."""
+    outside = ~F.col(col).isin(*values)
+    if not not_null:
+        return df.where(F.col(col).isNotNull() & outside).groupBy(col).count()
+    return _failing(df.groupBy(F.when(outside, F.col(col)).alias(col)), F.col(col).isNotNull(), not_null)
+
+
+def _failing(groups: GroupedData, fails: Column, not_null: Sequence[str]) -> DataFrame:
+    for c in not_null:
+        fails = fails | (F.col(f"null_{c}") > 0)
+    return groups.agg(F.count(F.lit(1)).alias("count"), *null_counts(not_null)).where(fails)
 
 
 @dataclass
@@ -75,35 +97,38 @@ def declared_checks() -> list[Check]:
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check] | None = None) -> DataFrame:
     """Failure count of each check over the named tables, one row per check.
 
-    All not_null checks of a relation share one aggregation; unique and
-    accepted_values checks aggregate their column. Results are unioned.
+    The not_null checks of a relation are made while it is read for another of its checks,
+    accepted_values before unique, as that has few groups. They have an aggregation of their
+    own where there is no other check over all rows. Results are unioned.
     """
     checks = list(checks or declared_checks())
-    parts: list[DataFrame] = []
-    by_relation: dict[str, list[Check]] = {}
-    for c in checks:
-        if c.test == "not_null":
-            by_relation.setdefault(c.relation, []).append(c)
-    for relation, group in by_relation.items():
-        df = tables[relation]
-        counts = df.agg(*[F.count(F.when(F.col(c.column).isNull(), 1)).alias(f"c{i}") for i, c in enumerate(group)])
-        stacked = counts.select(F.explode(F.array(*[
-            F.struct(F.lit(c.name).alias("check_name"), F.col(f"c{i}").cast("bigint").alias("failures"))
-            for i, c in enumerate(group)])).alias("r")).select("r.*")
-        parts.append(stacked)
-    for c in checks:
-        df = tables[c.relation]
-        if c.where is not None:
-            df = df.where(c.where)
-        if c.test == "unique":
-            failing = check_unique(df, c.column)
-        elif c.test == "accepted_values":
-            failing = check_accepted_values(df, c.column, c.values)
-        else:
-            continue
-        parts.append(failing.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-            F.lit(c.name).alias("check_name"), "failures"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = None
+    for relation in dict.fromkeys(c.relation for c in checks):
+        here = [c for c in checks if c.relation == relation]
+        not_null = [c for c in here if c.test == "not_null"]
+        others = sorted((c for c in here if c.test != "not_null"), key=lambda c: (c.where is not None, c.test))
+        if not_null and (not others or others[0].where is not None):
+            others.insert(0, None)
+        for check in others:
+            part = _failures(tables[relation], check, not_null)
+            out = part if out is None else out.unionByName(part)
+            not_null = []
     return out
+
+
+def _failures(df: DataFrame, check: Check | None, not_null: Sequence[Check]) -> DataFrame:
+    """(check_name, failures) of one check, if any, and of the not_null checks made with it."""
+    columns = list(dict.fromkeys(c.column for c in not_null))
+    if check is None:
+        counts = df.agg(*null_counts(columns))
+    else:
+        df = df if check.where is None else df.where(check.where)
+        if check.test == "unique":
+            failing, fails = check_unique(df, check.column, columns), F.col(check.column).isNotNull() & (F.col("count") > 1)
+        else:
+            failing, fails = check_accepted_values(df, check.column, check.values, columns), F.col(check.column).isNotNull()
+        counts = failing.agg(F.count_if(fails).alias("failing"), *[
+            F.coalesce(F.sum(f"null_{c}"), F.lit(0)).alias(f"null_{c}") for c in columns])
+    named = [(c.name, f"null_{c.column}") for c in not_null] + ([(check.name, "failing")] if check else [])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.col(count).cast("bigint").alias("failures")) for name, count in named])))

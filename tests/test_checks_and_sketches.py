@@ -32,6 +32,26 @@ def test_checks_fail_on_planted_faults(spark):
                    "accepted_values:fact_listing.active_listing": 1}
 
 
+def test_checks_of_a_table_share_its_scans(spark):
+    rows = [("a", 1, None, True), ("a", 1, 5, None), ("b", None, None, None), (None, 7, 5, True), (None, 7, 6, True), ("c", 9, 6, None)]
+    schema = "sk string, active int, host int, closed boolean"
+    suite = [checks.Check("not_null", "fact", c) for c in ("sk", "active", "host")] + [
+        checks.Check("unique", "fact", "sk"), checks.Check("accepted_values", "fact", "active", (0, 1)),
+        checks.Check("not_null", "dim", "sk"), checks.Check("not_null", "dim", "host"), checks.Check("unique", "dim", "sk"),
+        checks.Check("not_null", "history", "host"), checks.Check("unique", "history", "host", where=F.col("closed").isNull()),
+        checks.Check("not_null", "plain", "host")]
+    expected = {
+        "not_null:fact.sk": 2, "not_null:fact.active": 1, "not_null:fact.host": 2, "unique:fact.sk": 1,
+        "accepted_values:fact.active": 2, "not_null:dim.sk": 2, "not_null:dim.host": 2, "unique:dim.sk": 1,
+        "not_null:history.host": 2, "unique:history.host": 0, "not_null:plain.host": 2}
+    for data, failures in ((rows, expected), ([], dict.fromkeys(expected, 0))):
+        table = spark.createDataFrame(data, schema)
+        out = checks.run_checks(dict.fromkeys(("fact", "dim", "history", "plain"), table), suite)
+        assert {r.check_name: r.failures for r in out.collect()} == failures
+        # Two passes over fact and history, one over dim and plain.
+        assert out._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 6
+
+
 def test_repeated_nulls_pass_unique_and_accepted_values(spark):
     df = spark.createDataFrame([(None,), (None,)], "x int")
     assert checks.check_unique(df, "x").count() == 0
